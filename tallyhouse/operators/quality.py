@@ -95,8 +95,17 @@ def duplicate_keys(df: DataFrame, channel: Channel) -> DataFrame:
 
 
 def unique_key_rows(df: DataFrame, channel: Channel) -> DataFrame:
-    """Rows whose key occurs exactly once in their date after the null check, unchanged."""
-    return key_groups(df, channel).where(F.col(COPIES) == 1).drop(COPIES)
+    """Rows whose key occurs exactly once in their date after the null check, unchanged.
+
+    A group that survives holds a single row, so each column is taken with
+    its own ``first``; unlike one struct-valued aggregate this lets Catalyst
+    drop the columns a consumer never reads before the shuffle.
+    """
+    others = [c for c in df.columns if c not in (channel.date_column, channel.key_column)]
+    grouped = passing_rows(df, channel).groupBy(channel.date_column, channel.key_column).agg(
+        F.count(F.lit(1)).alias(COPIES), *[F.first(c).alias(c) for c in others]
+    )
+    return grouped.where(F.col(COPIES) == 1).select(*df.columns)
 
 
 def duplicate_representatives(df: DataFrame, channel: Channel) -> DataFrame:
