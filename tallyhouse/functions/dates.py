@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import ident, literal
+
 # Accepted forms of the database channel's order date, in order of preference:
 # ISO, day-first with slashes, month-first with dashes, and day with an English
 # month abbreviation in title case.
@@ -26,23 +28,27 @@ DAY_MONTH_NAME = ("dd-MMM-yyyy", rf"^[0-9]{{2}}-({MONTH_ABBREVIATIONS})-[0-9]{{4
 MIXED_DATE_FORMS = (ISO_DAY, DAY_FIRST_SLASHES, MONTH_FIRST_DASHES, DAY_MONTH_NAME)
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def parse_date_forms(c: Column | str, forms: Sequence[tuple[str, str]]) -> Column:
+def parse_date_forms_sql(expr: str, forms: Sequence[tuple[str, str]]) -> str:
     """The date given by the first form whose pattern matches the whole text, else NULL."""
-    text = _col(c)
-    return F.coalesce(
-        *[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for fmt, shape in forms]
+    cases = " ".join(
+        f"WHEN {expr} RLIKE {literal(shape)} THEN try_to_date({expr}, {literal(fmt)})" for fmt, shape in forms
     )
+    return f"CASE {cases} END"
+
+
+def parse_mixed_date_sql(expr: str) -> str:
+    return parse_date_forms_sql(expr, MIXED_DATE_FORMS)
+
+
+def parse_iso_date_sql(expr: str) -> str:
+    return parse_date_forms_sql(expr, (ISO_DAY,))
 
 
-def parse_mixed_date(c: Column | str) -> Column:
+def parse_mixed_date(name: str) -> Column:
     """Order date text in any of the four database-channel forms, as a DATE."""
-    return parse_date_forms(c, MIXED_DATE_FORMS)
+    return F.expr(parse_mixed_date_sql(ident(name)))
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_iso_date(name: str) -> Column:
     """Transaction date text in ISO form only (``yyyy-MM-dd``), as a DATE."""
-    return parse_date_forms(c, (ISO_DAY,))
+    return F.expr(parse_iso_date_sql(ident(name)))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import DATABASE, FILE
-from tallyhouse.functions.dates import parse_iso_date, parse_mixed_date
-from tallyhouse.functions.numbers import lenient_decimal, lenient_int, repair_negative
-from tallyhouse.functions.text import nulls_last_key, trim_to_null
+from tallyhouse.functions.dates import parse_iso_date_sql, parse_mixed_date_sql
+from tallyhouse.functions.numbers import lenient_decimal_sql, lenient_int_sql, repair_negative_sql
+from tallyhouse.functions.sql import ident, literal
+from tallyhouse.functions.text import nulls_last_key_sql, trim_to_null_sql
 from tallyhouse.operators.quality import RUN_DATE, unique_key_rows
 from tallyhouse.schemas import SALES_FACT_COLUMNS
 
@@ -27,45 +28,45 @@ FACT_COLUMNS = (RUN_DATE, *SALES_FACT_COLUMNS)
 
 def conform_db_channel(rows: DataFrame) -> DataFrame:
     """Database rows (with ``run_date``) in the unified schema; ``created_at`` is dropped."""
-    quantity, negative = repair_negative("quantity")
-    return rows.select(
-        F.col(DATABASE.date_column).alias(RUN_DATE),
-        F.col("order_id").cast("string").alias("txn_id"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        trim_to_null("product_name").alias("product_name"),
-        trim_to_null("region").alias("region"),
-        quantity.alias("quantity"),
-        F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
-        parse_mixed_date("order_date").alias("txn_date"),
-        negative.alias("was_negative_qty"),
-        F.lit(DATABASE.name).alias("source_channel"),
+    quantity, negative = repair_negative_sql("quantity")
+    return rows.selectExpr(
+        f"{ident(DATABASE.date_column)} AS {RUN_DATE}",
+        "CAST(order_id AS STRING) AS txn_id",
+        "CAST(customer_id AS BIGINT) AS customer_id",
+        f"{trim_to_null_sql('product_name')} AS product_name",
+        f"{trim_to_null_sql('region')} AS region",
+        f"{quantity} AS quantity",
+        "CAST(unit_price AS DECIMAL(10,2)) AS unit_price",
+        f"{parse_mixed_date_sql('order_date')} AS txn_date",
+        f"{negative} AS was_negative_qty",
+        f"{literal(DATABASE.name)} AS source_channel",
     )
 
 
 def conform_file_channel(rows: DataFrame) -> DataFrame:
     """File rows (with ``drop_date``) in the unified schema, numbers parsed leniently."""
-    parsed = rows.select(
-        F.col(FILE.date_column).alias(RUN_DATE),
-        trim_to_null("txn_id").alias("txn_id"),
-        lenient_int("cust_id", "bigint").alias("customer_id"),
-        trim_to_null("item").alias("product_name"),
-        trim_to_null("region").alias("region"),
-        lenient_int("qty", "int").alias("_qty"),
-        lenient_decimal("price").alias("unit_price"),
-        parse_iso_date("txn_date").alias("txn_date"),
+    parsed = rows.selectExpr(
+        f"{ident(FILE.date_column)} AS {RUN_DATE}",
+        f"{trim_to_null_sql('txn_id')} AS txn_id",
+        f"{lenient_int_sql('cust_id', 'bigint')} AS customer_id",
+        f"{trim_to_null_sql('item')} AS product_name",
+        f"{trim_to_null_sql('region')} AS region",
+        f"{lenient_int_sql('qty', 'int')} AS qty_value",
+        f"{lenient_decimal_sql('price')} AS unit_price",
+        f"{parse_iso_date_sql('txn_date')} AS txn_date",
     )
-    quantity, negative = repair_negative("_qty")
-    return parsed.select(
+    quantity, negative = repair_negative_sql("qty_value")
+    return parsed.selectExpr(
         RUN_DATE,
         "txn_id",
         "customer_id",
         "product_name",
         "region",
-        quantity.alias("quantity"),
+        f"{quantity} AS quantity",
         "unit_price",
         "txn_date",
-        negative.alias("was_negative_qty"),
-        F.lit(FILE.name).alias("source_channel"),
+        f"{negative} AS was_negative_qty",
+        f"{literal(FILE.name)} AS source_channel",
     )
 
 
@@ -80,9 +81,10 @@ def dedupe_by_key(fact: DataFrame, keys: tuple[str, ...] = FACT_KEY, order: tupl
     A NULL key is one key. Implemented as a grouped ``min`` over an ordering
     struct, so repeated keys are combined map-side before the shuffle.
     """
-    grouped = fact.groupBy(*keys).agg(F.min(nulls_last_key(order)).alias("_first"))
-    values = {name: F.col(f"_first.v{i}").alias(name) for i, name in enumerate(order)}
-    return grouped.select(*[values.get(c, F.col(c)) for c in fact.columns])
+    columns = fact.columns
+    grouped = fact.groupBy(*keys).agg(F.expr(f"min({nulls_last_key_sql(order)})").alias("_first"))
+    position = {name: i for i, name in enumerate(order)}
+    return grouped.selectExpr(*[f"_first.v{position[c]} AS {ident(c)}" if c in position else ident(c) for c in columns])
 
 
 def conformed_sales(orders: DataFrame, drops: DataFrame) -> DataFrame:
@@ -100,17 +102,17 @@ def conformed_sales(orders: DataFrame, drops: DataFrame) -> DataFrame:
 def transform_summary(valid_orders: DataFrame, valid_drops: DataFrame, fact: DataFrame) -> DataFrame:
     """Per run date: valid rows before de-duplication, fact rows after, and repaired quantities."""
     before = (
-        valid_orders.select(F.col(DATABASE.date_column).alias(RUN_DATE))
-        .unionByName(valid_drops.select(F.col(FILE.date_column).alias(RUN_DATE)))
+        valid_orders.selectExpr(f"{ident(DATABASE.date_column)} AS {RUN_DATE}")
+        .unionByName(valid_drops.selectExpr(f"{ident(FILE.date_column)} AS {RUN_DATE}"))
         .groupBy(RUN_DATE)
-        .agg(F.count(F.lit(1)).alias("rows_before"))
+        .agg(F.expr("count(1)").alias("rows_before"))
     )
     after = fact.groupBy(RUN_DATE).agg(
-        F.count(F.lit(1)).alias("rows_after"), F.count_if(F.col("was_negative_qty")).alias("negatives_fixed")
+        F.expr("count(1)").alias("rows_after"), F.expr("count_if(was_negative_qty)").alias("negatives_fixed")
     )
-    return before.join(after, RUN_DATE, "left").select(
+    return before.join(after, RUN_DATE, "left").selectExpr(
         RUN_DATE,
         "rows_before",
-        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
-        F.coalesce("negatives_fixed", F.lit(0)).cast("bigint").alias("negatives_fixed"),
+        "CAST(coalesce(rows_after, 0) AS BIGINT) AS rows_after",
+        "CAST(coalesce(negatives_fixed, 0) AS BIGINT) AS negatives_fixed",
     )

@@ -23,11 +23,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import DROPPED, NULL_REQUIRED, VALID, Channel
-from tallyhouse.functions.text import is_null_sentinel, missing_any, nulls_last_key
+from tallyhouse.functions.sql import any_of, ident, literal
+from tallyhouse.functions.text import is_null_sentinel_sql, missing_any_sql, nulls_last_key_sql
 
 RUN_DATE = "run_date"
 SOURCE_CHANNEL = "source_channel"
@@ -37,34 +38,39 @@ COPIES = "copies"
 REJECT_REASON = "reject_reason"
 
 
-def null_rule(channel: Channel) -> Column:
-    """True for rows the channel rejects as ``null_required_field``."""
-    rule = missing_any(channel.required_columns)
-    for name in channel.sentinel_columns:
-        rule = rule | is_null_sentinel(name)
-    return rule
+def null_rule_sql(channel: Channel) -> str:
+    """SQL that is true for rows the channel rejects as ``null_required_field``."""
+    checks = [missing_any_sql(channel.required_columns)]
+    checks += [is_null_sentinel_sql(ident(c)) for c in channel.sentinel_columns]
+    return any_of(checks)
+
+
+def _key_text(channel: Channel) -> str:
+    return f"CAST({ident(channel.key_column)} AS STRING)"
 
 
 def missing_required(df: DataFrame, channel: Channel) -> DataFrame:
     """Rows in which a required column is NULL, unchanged. Sentinel texts are not NULL here."""
-    return df.where(missing_any(channel.required_columns))
+    return df.where(missing_any_sql(channel.required_columns))
 
 
 def split_on_rule(df: DataFrame, channel: Channel) -> DataFrame:
     """Per date, how many rows the null check keeps and how many it rejects."""
-    rule = null_rule(channel)
-    return df.groupBy(F.col(channel.date_column).alias(RUN_DATE)).agg(
-        F.count_if(~rule).alias("kept_rows"), F.count_if(rule).alias("rejected_rows")
-    ).select(F.lit(channel.name).alias(SOURCE_CHANNEL), RUN_DATE, "kept_rows", "rejected_rows")
+    rule = null_rule_sql(channel)
+    return (
+        df.groupBy(F.col(channel.date_column).alias(RUN_DATE))
+        .agg(F.expr(f"count_if(NOT ({rule}))").alias("kept_rows"), F.expr(f"count_if({rule})").alias("rejected_rows"))
+        .selectExpr(f"{literal(channel.name)} AS {SOURCE_CHANNEL}", RUN_DATE, "kept_rows", "rejected_rows")
+    )
 
 
 def passing_rows(df: DataFrame, channel: Channel) -> DataFrame:
-    return df.where(~null_rule(channel))
+    return df.where(f"NOT ({null_rule_sql(channel)})")
 
 
 def null_rejects(df: DataFrame, channel: Channel) -> DataFrame:
     """Rows rejected by the null check, with their reason; repeated rows repeat."""
-    return df.where(null_rule(channel)).withColumn(REJECT_REASON, F.lit(NULL_REQUIRED))
+    return df.where(null_rule_sql(channel)).selectExpr("*", f"{literal(NULL_REQUIRED)} AS {REJECT_REASON}")
 
 
 def key_groups(df: DataFrame, channel: Channel) -> DataFrame:
@@ -76,21 +82,21 @@ def key_groups(df: DataFrame, channel: Channel) -> DataFrame:
     """
     order = channel.order_columns
     grouped = passing_rows(df, channel).groupBy(channel.date_column, channel.key_column).agg(
-        F.count(F.lit(1)).alias(COPIES), F.min(nulls_last_key(order)).alias("_first")
+        F.expr("count(1)").alias(COPIES), F.expr(f"min({nulls_last_key_sql(order)})").alias("_first")
     )
-    values = {name: F.col(f"_first.v{i}").alias(name) for i, name in enumerate(order)}
-    columns = [values.get(c, F.col(c)) for c in channel.source_columns]
-    return grouped.select(*columns, channel.date_column, COPIES)
+    position = {name: i for i, name in enumerate(order)}
+    columns = [f"_first.v{position[c]} AS {ident(c)}" if c in position else ident(c) for c in channel.source_columns]
+    return grouped.selectExpr(*columns, ident(channel.date_column), COPIES)
 
 
 def duplicate_keys(df: DataFrame, channel: Channel) -> DataFrame:
     """Keys seen more than once per date among rows passing the null check, with their copy count."""
     counts = passing_rows(df, channel).groupBy(channel.date_column, channel.key_column).count()
-    return counts.where(F.col("count") > 1).select(
-        F.lit(channel.name).alias(SOURCE_CHANNEL),
-        F.col(channel.date_column).alias(RUN_DATE),
-        channel.key_text().alias(TXN_ID),
-        F.col("count").alias(COPIES),
+    return counts.where("count > 1").selectExpr(
+        f"{literal(channel.name)} AS {SOURCE_CHANNEL}",
+        f"{ident(channel.date_column)} AS {RUN_DATE}",
+        f"{_key_text(channel)} AS {TXN_ID}",
+        f"count AS {COPIES}",
     )
 
 
@@ -101,26 +107,27 @@ def unique_key_rows(df: DataFrame, channel: Channel) -> DataFrame:
     its own ``first``; unlike one struct-valued aggregate this lets Catalyst
     drop the columns a consumer never reads before the shuffle.
     """
-    others = [c for c in df.columns if c not in (channel.date_column, channel.key_column)]
+    columns = df.columns
+    others = [c for c in columns if c not in (channel.date_column, channel.key_column)]
     grouped = passing_rows(df, channel).groupBy(channel.date_column, channel.key_column).agg(
-        F.count(F.lit(1)).alias(COPIES), *[F.first(c).alias(c) for c in others]
+        F.expr("count(1)").alias(COPIES), *[F.expr(f"first({ident(c)})").alias(c) for c in others]
     )
-    return grouped.where(F.col(COPIES) == 1).select(*df.columns)
+    return grouped.where(f"{COPIES} = 1").select(*columns)
 
 
 def duplicate_representatives(df: DataFrame, channel: Channel) -> DataFrame:
     """The one quarantined copy of every duplicated key, tagged with the duplicate reason."""
-    return (
-        key_groups(df, channel)
-        .where(F.col(COPIES) > 1)
-        .drop(COPIES)
-        .withColumn(REJECT_REASON, F.lit(channel.duplicate_reason))
+    cols = [ident(c) for c in (*channel.source_columns, channel.date_column)]
+    return key_groups(df, channel).where(f"{COPIES} > 1").selectExpr(
+        *cols, f"{literal(channel.duplicate_reason)} AS {REJECT_REASON}"
     )
 
 
 def collect_rejects(df: DataFrame, channel: Channel) -> DataFrame:
     """The channel's quarantine: null rejects plus one copy per duplicated key."""
-    return null_rejects(df, channel).unionByName(duplicate_representatives(df, channel))
+    cols = [ident(c) for c in (*channel.source_columns, channel.date_column)]
+    nulls = df.where(null_rule_sql(channel)).selectExpr(*cols, f"{literal(NULL_REQUIRED)} AS {REJECT_REASON}")
+    return nulls.unionByName(duplicate_representatives(df, channel))
 
 
 def classify(df: DataFrame, channel: Channel) -> DataFrame:
@@ -131,31 +138,25 @@ def classify(df: DataFrame, channel: Channel) -> DataFrame:
     else the duplicate reason, and ``copies`` carries how many rows the key
     had, so the dropped copies are counted without being kept.
     """
-    nulls = df.where(null_rule(channel)).select(
-        *channel.source_columns,
-        channel.date_column,
-        F.lit(NULL_REQUIRED).alias(STATUS),
-        F.lit(1).cast("bigint").alias(COPIES),
-    )
-    groups = key_groups(df, channel).select(
-        *channel.source_columns,
-        channel.date_column,
-        F.when(F.col(COPIES) == 1, F.lit(VALID)).otherwise(F.lit(channel.duplicate_reason)).alias(STATUS),
-        COPIES,
+    cols = [ident(c) for c in (*channel.source_columns, channel.date_column)]
+    nulls = df.where(null_rule_sql(channel)).selectExpr(
+        *cols, f"{literal(NULL_REQUIRED)} AS {STATUS}", f"CAST(1 AS BIGINT) AS {COPIES}"
     )
+    status = f"CASE WHEN {COPIES} = 1 THEN {literal(VALID)} ELSE {literal(channel.duplicate_reason)} END AS {STATUS}"
+    groups = key_groups(df, channel).selectExpr(*cols, status, COPIES)
     return nulls.unionByName(groups)
 
 
 def valid_rows(classified: DataFrame, channel: Channel) -> DataFrame:
     """Source rows (with their date) classified as valid."""
-    return classified.where(F.col(STATUS) == VALID).select(*channel.source_columns, channel.date_column)
+    cols = [ident(c) for c in (*channel.source_columns, channel.date_column)]
+    return classified.where(f"{STATUS} = {literal(VALID)}").selectExpr(*cols)
 
 
 def quarantine_rows(classified: DataFrame, channel: Channel) -> DataFrame:
     """Source rows (with their date) that are quarantined, with ``reject_reason``."""
-    return classified.where(F.col(STATUS) != VALID).select(
-        *channel.source_columns, channel.date_column, F.col(STATUS).alias(REJECT_REASON)
-    )
+    cols = [ident(c) for c in (*channel.source_columns, channel.date_column)]
+    return classified.where(f"{STATUS} <> {literal(VALID)}").selectExpr(*cols, f"{STATUS} AS {REJECT_REASON}")
 
 
 def status_counts(classified: DataFrame, channel: Channel) -> DataFrame:
@@ -164,79 +165,75 @@ def status_counts(classified: DataFrame, channel: Channel) -> DataFrame:
     The key is the channel key as text; a NULL key is one key. The rows of a
     date add up to its input row count.
     """
-    key = channel.key_text().alias(TXN_ID)
-    date = F.col(channel.date_column).alias(RUN_DATE)
+    key = f"{_key_text(channel)} AS {TXN_ID}"
+    date = f"{ident(channel.date_column)} AS {RUN_DATE}"
     nulls = (
-        classified.where(F.col(STATUS) == NULL_REQUIRED)
-        .groupBy(date, key)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn(STATUS, F.lit(NULL_REQUIRED))
+        classified.where(f"{STATUS} = {literal(NULL_REQUIRED)}")
+        .selectExpr(date, key)
+        .groupBy(RUN_DATE, TXN_ID)
+        .agg(F.expr("count(1)").alias("rows"))
+        .selectExpr(RUN_DATE, TXN_ID, f"{literal(NULL_REQUIRED)} AS {STATUS}", "rows")
     )
-    outcomes = F.when(
-        F.col(STATUS) == VALID, F.array(F.struct(F.lit(VALID).alias("s"), F.lit(1).cast("bigint").alias("r")))
-    ).otherwise(
-        F.array(
-            F.struct(F.col(STATUS).alias("s"), F.lit(1).cast("bigint").alias("r")),
-            F.struct(F.lit(DROPPED).alias("s"), (F.col(COPIES) - 1).cast("bigint").alias("r")),
-        )
+    outcomes = (
+        f"CASE WHEN {STATUS} = {literal(VALID)} THEN array(named_struct('s', {literal(VALID)}, 'r', CAST(1 AS BIGINT))) "
+        f"ELSE array(named_struct('s', {STATUS}, 'r', CAST(1 AS BIGINT)), "
+        f"named_struct('s', {literal(DROPPED)}, 'r', CAST({COPIES} - 1 AS BIGINT))) END"
     )
     kept = (
-        classified.where(F.col(STATUS) != NULL_REQUIRED)
-        .select(date, key, F.explode(outcomes).alias("o"))
-        .select(RUN_DATE, TXN_ID, F.col("o.r").alias("rows"), F.col("o.s").alias(STATUS))
-    )
-    return nulls.unionByName(kept).select(
-        F.lit(channel.name).alias(SOURCE_CHANNEL), RUN_DATE, TXN_ID, STATUS, "rows"
+        classified.where(f"{STATUS} <> {literal(NULL_REQUIRED)}")
+        .selectExpr(date, key, f"explode({outcomes}) AS o")
+        .selectExpr(RUN_DATE, TXN_ID, f"o.s AS {STATUS}", "o.r AS rows")
     )
+    return nulls.unionByName(kept).selectExpr(f"{literal(channel.name)} AS {SOURCE_CHANNEL}", RUN_DATE, TXN_ID, STATUS, "rows")
 
 
 def channel_summary(classified: DataFrame, channel: Channel) -> DataFrame:
     """Per date: total, valid, rejected and dropped rows of one channel."""
-    status = F.col(STATUS)
+    valid, nulls = literal(VALID), literal(NULL_REQUIRED)
     return classified.groupBy(F.col(channel.date_column).alias(RUN_DATE)).agg(
-        F.sum(COPIES).alias("total_rows"),
-        F.count_if(status == VALID).alias("valid_rows"),
-        F.count_if(status != VALID).alias("rejected_rows"),
-        F.coalesce(
-            F.sum(F.when((status != VALID) & (status != NULL_REQUIRED), F.col(COPIES) - 1)), F.lit(0)
-        ).alias("dropped_rows"),
-    ).withColumn(SOURCE_CHANNEL, F.lit(channel.name))
+        F.expr(f"sum({COPIES})").alias("total_rows"),
+        F.expr(f"count_if({STATUS} = {valid})").alias("valid_rows"),
+        F.expr(f"count_if({STATUS} <> {valid})").alias("rejected_rows"),
+        F.expr(f"coalesce(sum(CASE WHEN {STATUS} NOT IN ({valid}, {nulls}) THEN {COPIES} - 1 END), 0)").alias("dropped_rows"),
+        F.expr(literal(channel.name)).alias(SOURCE_CHANNEL),
+    )
+
+
+MEASURES = ("total_rows", "valid_rows", "rejected_rows", "dropped_rows")
 
 
 def validation_summary(channel_summaries: list[DataFrame]) -> DataFrame:
     """Channel rows per date plus a pooled row (``source_channel`` NULL) that sums them."""
     both = reduce(DataFrame.unionByName, channel_summaries)
-    measures = ["total_rows", "valid_rows", "rejected_rows", "dropped_rows"]
-    rolled = both.rollup(RUN_DATE, SOURCE_CHANNEL).agg(*[F.sum(m).alias(m) for m in measures])
-    return rolled.where(F.col(RUN_DATE).isNotNull()).select(
-        RUN_DATE, SOURCE_CHANNEL, *[F.col(m).cast("bigint").alias(m) for m in measures]
+    rolled = both.rollup(RUN_DATE, SOURCE_CHANNEL).agg(*[F.expr(f"sum({m})").alias(m) for m in MEASURES])
+    return rolled.where(f"{RUN_DATE} IS NOT NULL").selectExpr(
+        RUN_DATE, SOURCE_CHANNEL, *[f"CAST({m} AS BIGINT) AS {m}" for m in MEASURES]
     )
 
 
-def gate_columns(total: Column, rejected: Column, max_reject_pct: float) -> list[Column]:
+def gate_sql(total: str, rejected: str, max_reject_pct: float) -> list[str]:
     """Pooled reject percentage (0 for no rows) and whether it is within the threshold."""
-    pct = F.coalesce(F.try_divide(rejected.cast("double") * F.lit(100.0), total.cast("double")), F.lit(0.0))
+    pct = f"coalesce(try_divide(CAST({rejected} AS DOUBLE) * 100.0, CAST({total} AS DOUBLE)), 0.0)"
     return [
-        total.cast("bigint").alias("total_rows"),
-        rejected.cast("bigint").alias("rejected_rows"),
-        pct.alias("reject_pct"),
-        (pct <= F.lit(float(max_reject_pct))).alias("passed"),
+        f"CAST({total} AS BIGINT) AS total_rows",
+        f"CAST({rejected} AS BIGINT) AS rejected_rows",
+        f"{pct} AS reject_pct",
+        f"{pct} <= {float(max_reject_pct)!r} AS passed",
     ]
 
 
 def quality_gate_by_date(summary: DataFrame, max_reject_pct: float = 5.0) -> DataFrame:
     """The gate for every date of a validation summary, from its pooled rows."""
-    pooled = summary.where(F.col(SOURCE_CHANNEL).isNull())
-    return pooled.select(RUN_DATE, *gate_columns(F.col("total_rows"), F.col("rejected_rows"), max_reject_pct))
+    pooled = summary.where(f"{SOURCE_CHANNEL} IS NULL")
+    return pooled.selectExpr(RUN_DATE, *gate_sql("total_rows", "rejected_rows", max_reject_pct))
 
 
 def quality_gate(summary: DataFrame, max_reject_pct: float = 5.0) -> DataFrame:
     """One row: the gate pooled over every channel row of ``summary`` (zero rows give 0%)."""
-    rows = summary.where(F.col(SOURCE_CHANNEL).isNotNull())
-    totals = rows.agg(
-        F.coalesce(F.sum("total_rows"), F.lit(0)).alias("t"), F.coalesce(F.sum("rejected_rows"), F.lit(0)).alias("r")
+    totals = summary.where(f"{SOURCE_CHANNEL} IS NOT NULL").agg(
+        F.expr("coalesce(sum(total_rows), 0)").alias("t"), F.expr("coalesce(sum(rejected_rows), 0)").alias("r")
     )
-    return totals.select(*gate_columns(F.col("t"), F.col("r"), max_reject_pct))
+    return totals.selectExpr(*gate_sql("t", "r", max_reject_pct))
 
 
 def null_field_profile(df: DataFrame, channel: Channel, text_columns: tuple[str, ...]) -> DataFrame:
@@ -244,23 +241,16 @@ def null_field_profile(df: DataFrame, channel: Channel, text_columns: tuple[str,
 
     One aggregation pass over the channel, unpivoted afterwards.
     """
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
+    aggs = [F.expr("count(1)").alias("total_rows")]
     for i, name in enumerate(channel.source_columns):
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"n{i}"))
-        sentinel = F.count_if(is_null_sentinel(name)) if name in text_columns else F.lit(0).cast("bigint")
-        aggs.append(sentinel.alias(f"s{i}"))
+        aggs.append(F.expr(f"count_if({ident(name)} IS NULL)").alias(f"n{i}"))
+        sentinel = f"count_if({is_null_sentinel_sql(ident(name))})" if name in text_columns else "CAST(0 AS BIGINT)"
+        aggs.append(F.expr(sentinel).alias(f"s{i}"))
     wide = df.groupBy(F.col(channel.date_column).alias(RUN_DATE)).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("null_rows"), F.col(f"s{i}").alias("sentinel_rows"))
-            for i, name in enumerate(channel.source_columns)
-        ]
+    cells = ", ".join(
+        f"named_struct('column_name', {literal(name)}, 'null_rows', n{i}, 'sentinel_rows', s{i})"
+        for i, name in enumerate(channel.source_columns)
     )
-    return wide.select(RUN_DATE, "total_rows", F.inline(cells)).select(
-        RUN_DATE,
-        F.lit(channel.name).alias(SOURCE_CHANNEL),
-        "column_name",
-        "null_rows",
-        "sentinel_rows",
-        "total_rows",
+    return wide.selectExpr(RUN_DATE, "total_rows", f"inline(array({cells}))").selectExpr(
+        RUN_DATE, f"{literal(channel.name)} AS {SOURCE_CHANNEL}", "column_name", "null_rows", "sentinel_rows", "total_rows"
     )

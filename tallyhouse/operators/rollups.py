@@ -12,78 +12,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import line_revenue
-from tallyhouse.functions.text import strip_white_space
+from tallyhouse.functions.numbers import line_revenue_sql
+from tallyhouse.functions.text import strip_white_space_sql
 from tallyhouse.operators.quality import RUN_DATE
 
 REVENUE = "revenue"
+ISO_RUN_DATE = f"date_format({RUN_DATE}, 'yyyy-MM-dd') AS txn_date"
 
 
 def with_revenue(fact: DataFrame) -> DataFrame:
     """Adds ``revenue`` = quantity x unit price, exact DECIMAL(21,2), NULL if either is NULL."""
-    return fact.withColumn(REVENUE, line_revenue("quantity", "unit_price"))
-
-
-def iso_text(c: Column | str) -> Column:
-    return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")
-
-
-def _revenue_sum(c: str = REVENUE) -> Column:
-    return F.sum(c).cast("double")
+    return fact.selectExpr("*", f"{line_revenue_sql('quantity', 'unit_price')} AS {REVENUE}")
 
 
 def rollup_by(fact: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Per run date and ``keys``: exact revenue sum, unit sum and row count (NULL keys group)."""
     return with_revenue(fact).groupBy(RUN_DATE, *keys).agg(
-        F.sum(REVENUE).alias("revenue_exact"),
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("transactions"),
+        F.expr(f"sum({REVENUE})").alias("revenue_exact"),
+        F.expr("sum(quantity)").alias("units"),
+        F.expr("count(1)").alias("transactions"),
     )
 
 
 def reroll(fine: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Re-aggregate a finer ``rollup_by`` result to coarser keys; exact, so totals agree."""
     return fine.groupBy(RUN_DATE, *keys).agg(
-        F.sum("revenue_exact").alias("revenue_exact"),
-        F.sum("units").alias("units"),
-        F.sum("transactions").alias("transactions"),
+        F.expr("sum(revenue_exact)").alias("revenue_exact"),
+        F.expr("sum(units)").alias("units"),
+        F.expr("sum(transactions)").alias("transactions"),
     )
 
 
 def region_rows(rolled: DataFrame) -> DataFrame:
-    return rolled.select(
+    return rolled.selectExpr(
         "region",
-        F.col("revenue_exact").cast("double").alias("total_revenue"),
-        F.col("units").cast("bigint").alias("total_units"),
-        F.col("transactions").cast("bigint").alias("total_transactions"),
-        iso_text(RUN_DATE).alias("txn_date"),
+        "CAST(revenue_exact AS DOUBLE) AS total_revenue",
+        "CAST(units AS BIGINT) AS total_units",
+        "CAST(transactions AS BIGINT) AS total_transactions",
+        ISO_RUN_DATE,
     )
 
 
 def product_rows(rolled: DataFrame) -> DataFrame:
-    return rolled.select(
+    return rolled.selectExpr(
         "product_name",
-        F.col("revenue_exact").cast("double").alias("total_revenue"),
-        F.col("units").cast("bigint").alias("total_units_sold"),
-        iso_text(RUN_DATE).alias("txn_date"),
+        "CAST(revenue_exact AS DOUBLE) AS total_revenue",
+        "CAST(units AS BIGINT) AS total_units_sold",
+        ISO_RUN_DATE,
     )
 
 
 def region_product_rows(rolled: DataFrame) -> DataFrame:
-    return rolled.select(
+    return rolled.selectExpr(
         "region",
         "product_name",
-        F.col("revenue_exact").cast("double").alias("total_revenue"),
-        F.col("units").cast("bigint").alias("total_units"),
-        iso_text(RUN_DATE).alias("txn_date"),
+        "CAST(revenue_exact AS DOUBLE) AS total_revenue",
+        "CAST(units AS BIGINT) AS total_units",
+        ISO_RUN_DATE,
     )
 
 
 def totals_rows(rolled: DataFrame) -> DataFrame:
-    return rolled.select(
+    return rolled.selectExpr(
         RUN_DATE,
-        F.col("transactions").cast("bigint").alias("total_transactions"),
-        F.coalesce(F.col("revenue_exact").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        "CAST(transactions AS BIGINT) AS total_transactions",
+        "coalesce(CAST(revenue_exact AS DOUBLE), 0.0) AS total_revenue",
     )
 
 
@@ -123,8 +116,11 @@ def order_by_revenue(products: DataFrame) -> DataFrame:
     The window is partitioned by date over an already aggregated rollup, so
     each partition holds one date's products.
     """
-    w = Window.partitionBy("txn_date").orderBy(*revenue_rank_order("total_revenue", "product_name"))
-    return products.withColumn("position", F.row_number().over(w))
+    return products.selectExpr(
+        "*",
+        "CAST(row_number() OVER (PARTITION BY txn_date ORDER BY total_revenue DESC NULLS LAST, "
+        "product_name ASC NULLS LAST) AS INT) AS position",
+    )
 
 
 def top_k_products(products: DataFrame, k: int = 10) -> DataFrame:
@@ -132,55 +128,46 @@ def top_k_products(products: DataFrame, k: int = 10) -> DataFrame:
     return order_by_revenue(products).where(F.col("position") <= k)
 
 
-def region_product_share(region_products: DataFrame) -> DataFrame:
-    """Each product's share of its region's revenue per date; NULL when undefined."""
-    total = F.sum("total_revenue").over(Window.partitionBy("txn_date", "region"))
-    share = F.when(F.col("total_revenue").isNotNull() & (total != 0), F.col("total_revenue") / total)
-    return region_products.select("region", "product_name", "total_revenue", share.alias("region_share"), "txn_date")
-
+def region_product_share(fact: DataFrame) -> DataFrame:
+    """Each product's share of its region's revenue per run date; NULL when undefined.
 
-def region_product_share_exact(fact: DataFrame) -> DataFrame:
-    """``region_product_share`` with the denominator summed exactly before conversion."""
+    The denominator is summed exactly, over the region x product rollup of
+    the same date (a window over an aggregated, per-date partition).
+    """
     rolled = rollup_by(fact, ("region", "product_name"))
-    total = F.sum("revenue_exact").over(Window.partitionBy(RUN_DATE, "region"))
-    share = F.when(
-        F.col("revenue_exact").isNotNull() & (total != 0),
-        F.col("revenue_exact").cast("double") / total.cast("double"),
-    )
-    return rolled.select(
+    return rolled.selectExpr(
+        "*", f"sum(revenue_exact) OVER (PARTITION BY {RUN_DATE}, region) AS region_total"
+    ).selectExpr(
         "region",
         "product_name",
-        F.col("revenue_exact").cast("double").alias("total_revenue"),
-        share.alias("region_share"),
-        iso_text(RUN_DATE).alias("txn_date"),
+        "CAST(revenue_exact AS DOUBLE) AS total_revenue",
+        "CASE WHEN revenue_exact IS NOT NULL AND region_total <> 0 "
+        "THEN CAST(revenue_exact AS DOUBLE) / CAST(region_total AS DOUBLE) END AS region_share",
+        ISO_RUN_DATE,
     )
 
 
 def channel_mix_by_day(fact: DataFrame) -> DataFrame:
     """Per run date and channel: transactions, revenue and the channel's share of the day's revenue."""
     rolled = rollup_by(fact, ("source_channel",))
-    day = F.sum("revenue_exact").over(Window.partitionBy(RUN_DATE))
-    share = F.when(
-        F.col("revenue_exact").isNotNull() & day.isNotNull() & (day != 0),
-        F.col("revenue_exact").cast("double") / day.cast("double"),
-    )
-    return rolled.select(
+    return rolled.selectExpr("*", f"sum(revenue_exact) OVER (PARTITION BY {RUN_DATE}) AS day_total").selectExpr(
         RUN_DATE,
         "source_channel",
-        F.col("transactions").cast("bigint").alias("transactions"),
-        F.col("revenue_exact").cast("double").alias("revenue"),
-        share.alias("revenue_share"),
+        "CAST(transactions AS BIGINT) AS transactions",
+        "CAST(revenue_exact AS DOUBLE) AS revenue",
+        "CASE WHEN revenue_exact IS NOT NULL AND day_total IS NOT NULL AND day_total <> 0 "
+        "THEN CAST(revenue_exact AS DOUBLE) / CAST(day_total AS DOUBLE) END AS revenue_share",
     )
 
 
 def late_order_report(fact: DataFrame) -> DataFrame:
     """Per run date and channel: rows dated before the run, undated rows, worst lag and late revenue."""
-    late = F.col("txn_date") < F.col(RUN_DATE)
+    late = f"txn_date < {RUN_DATE}"
     return with_revenue(fact).groupBy(RUN_DATE, "source_channel").agg(
-        F.count_if(late).alias("late_rows"),
-        F.count_if(F.col("txn_date").isNull()).alias("undated_rows"),
-        F.max(F.when(late, F.datediff(RUN_DATE, "txn_date"))).alias("max_lag_days"),
-        F.sum(F.when(late, F.col(REVENUE))).cast("double").alias("late_revenue"),
+        F.expr(f"count_if({late})").alias("late_rows"),
+        F.expr("count_if(txn_date IS NULL)").alias("undated_rows"),
+        F.expr(f"max(CASE WHEN {late} THEN datediff({RUN_DATE}, txn_date) END)").alias("max_lag_days"),
+        F.expr(f"CAST(sum(CASE WHEN {late} THEN {REVENUE} END) AS DOUBLE)").alias("late_revenue"),
     )
 
 
@@ -191,17 +178,17 @@ def sales_by_order_date(fact: DataFrame) -> DataFrame:
     latest copy is found with a grouped ``max`` (bounded by the number of run
     dates per key and combined map-side), then rolled up by day and region.
     """
-    keep = ("txn_date", "region", "quantity", "revenue")
     latest = (
         with_revenue(fact)
         .groupBy("source_channel", "txn_id")
-        .agg(F.max(F.struct(F.col(RUN_DATE).alias("d"), *[F.col(c) for c in keep])).alias("_l"))
-        .select(*[F.col(f"_l.{c}").alias(c) for c in keep])
+        .agg(F.expr(f"max(named_struct('d', {RUN_DATE}, 'txn_date', txn_date, 'region', region, "
+                    f"'quantity', quantity, 'revenue', {REVENUE}))").alias("l"))
+        .selectExpr("l.txn_date AS txn_date", "l.region AS region", "l.quantity AS quantity", "l.revenue AS revenue")
     )
     return latest.groupBy("txn_date", "region").agg(
-        F.sum(REVENUE).cast("double").alias("total_revenue"),
-        F.sum("quantity").cast("bigint").alias("total_units"),
-        F.count(F.lit(1)).alias("total_transactions"),
+        F.expr(f"CAST(sum({REVENUE}) AS DOUBLE)").alias("total_revenue"),
+        F.expr("CAST(sum(quantity) AS BIGINT)").alias("total_units"),
+        F.expr("count(1)").alias("total_transactions"),
     )
 
 
@@ -209,16 +196,16 @@ def top_customers_by_revenue(fact: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` customers with the most revenue over all runs, with their share of all customer revenue.
 
     The share's denominator is a scalar subquery over the per-customer sums,
-    so no join or single-partition window is needed; only the top ``k`` rows
-    reach the final sort.
+    so no join or single-partition window over all customers is needed; only
+    the top ``k`` rows reach the final sort.
     """
     per_customer = (
         with_revenue(fact)
-        .where(F.col("customer_id").isNotNull())
+        .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(F.sum(REVENUE).alias("revenue_exact"), F.count(F.lit(1)).alias("transactions"))
+        .agg(F.expr(f"sum({REVENUE})").alias("revenue_exact"), F.expr("count(1)").alias("transactions"))
     )
-    total = per_customer.agg(F.sum("revenue_exact").alias("t")).scalar()
+    total = per_customer.agg(F.expr("sum(revenue_exact)").alias("t")).scalar()
     top = per_customer.orderBy(F.col("revenue_exact").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
     share = F.when(total != 0, F.col("revenue_exact").cast("double") / total.cast("double"))
     w = Window.orderBy(F.col("revenue_exact").desc_nulls_last(), F.col("customer_id").asc())
@@ -238,46 +225,45 @@ def cross_run_duplicates(db_fact: DataFrame) -> DataFrame:
     the number of run dates.
     """
     per_id = with_revenue(db_fact).groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("run_dates"),
-        F.min(RUN_DATE).alias("first_run"),
-        F.max(RUN_DATE).alias("last_run"),
-        F.sum(REVENUE).alias("all_revenue"),
-        F.count(REVENUE).alias("known"),
-        F.min(F.struct(F.col(RUN_DATE).alias("d"), F.col(REVENUE).alias("r"))).alias("_first"),
-    )
-    first = F.col("_first.r")
-    later = (
-        F.when(first.isNull(), F.col("all_revenue"))
-        .when(F.col("known") > 1, F.col("all_revenue") - first)
+        F.expr("count(1)").alias("run_dates"),
+        F.expr(f"min({RUN_DATE})").alias("first_run"),
+        F.expr(f"max({RUN_DATE})").alias("last_run"),
+        F.expr(f"sum({REVENUE})").alias("all_revenue"),
+        F.expr(f"count({REVENUE})").alias("known"),
+        F.expr(f"min(named_struct('d', {RUN_DATE}, 'r', {REVENUE})).r").alias("first_revenue"),
     )
-    return per_id.where(F.col("run_dates") >= 2).select(
-        "txn_id", "run_dates", "first_run", "last_run", later.cast("double").alias("double_revenue")
+    later = "CASE WHEN first_revenue IS NULL THEN all_revenue WHEN known > 1 THEN all_revenue - first_revenue END"
+    return per_id.where("run_dates >= 2").selectExpr(
+        "txn_id", "run_dates", "first_run", "last_run", f"CAST({later} AS DOUBLE) AS double_revenue"
     )
 
 
 def product_name_variants(orders: DataFrame, drops: DataFrame) -> DataFrame:
     """Product names spelled several ways that differ only in case or surrounding white space."""
     names = (
-        orders.select(F.col("product_name").alias("raw_name"))
-        .unionByName(drops.select(F.col("item").alias("raw_name")))
-        .where(F.col("raw_name").isNotNull())
+        orders.selectExpr("product_name AS raw_name")
+        .unionByName(drops.selectExpr("item AS raw_name"))
+        .where("raw_name IS NOT NULL")
         .groupBy("raw_name")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("base_name", F.lower(strip_white_space("raw_name")))
+        .agg(F.expr("count(1)").alias("rows"))
+        .selectExpr("raw_name", "rows", f"lower({strip_white_space_sql('raw_name')}) AS base_name")
+    )
+    return (
+        names.selectExpr("*", "count(1) OVER (PARTITION BY base_name) AS spellings")
+        .where("spellings >= 2")
+        .select("base_name", "raw_name", "rows")
     )
-    spellings = F.count(F.lit(1)).over(Window.partitionBy("base_name"))
-    return names.withColumn("_n", spellings).where(F.col("_n") >= 2).select("base_name", "raw_name", "rows")
 
 
 def approx_distinct_customers_by_region(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per region (HyperLogLog++; relative standard deviation ``rsd``)."""
-    return fact.groupBy("region").agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"))
+    return fact.groupBy("region").agg(F.expr(f"CAST(approx_count_distinct(customer_id, {rsd!r}) AS DOUBLE)").alias("customers"))
 
 
 def approx_revenue_quantiles_by_product(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of line revenue per product; rank error about n / accuracy."""
-    rev = with_revenue(fact).where(F.col(REVENUE).isNotNull())
-    q = F.percentile_approx(F.col(REVENUE).cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return rev.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "product_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+    rev = with_revenue(fact).where(f"{REVENUE} IS NOT NULL")
+    q = f"percentile_approx(CAST({REVENUE} AS DOUBLE), array(0.5, 0.9, 0.99), {accuracy})"
+    return rev.groupBy("product_name").agg(F.expr("count(1)").alias("n"), F.expr(q).alias("q")).selectExpr(
+        "product_name", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
     )

@@ -13,9 +13,10 @@ the current stage's tasks, never a recomputation of earlier stages.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import CHANNELS, DATABASE, FILE, Channel
@@ -111,7 +112,8 @@ def validate_batch(
     """Classify the date's raw rows, write the quarantine, decide the gate, then write the valid rows.
 
     The classification is computed once per channel (one shuffle each) and
-    staged; quarantine, counts and valid rows are all read from that stage.
+    staged; the gate's counts are observed while that stage is written, and
+    quarantine and valid rows are read back from it.
     The quarantine is written before the gate is decided, so a failing date
     still leaves its rejects for inspection; the valid rows are written only
     when the gate passes. With ``raise_on_failure`` a failing gate raises
@@ -123,16 +125,23 @@ def validate_batch(
         FILE.name: drops if drops is not None else read_raw_drops(spark, cfg, day),
     }
     classified: dict[str, DataFrame] = {}
+    total = rejected = 0
     for ch in CHANNELS:
         path = cfg.zones.classified(ch.name, day)
-        stages.write_stage(quality.classify(raw[ch.name], ch), path)
+        counts = Observation(f"classified_{ch.name}_{uuid.uuid4().hex[:8]}")
+        rows = quality.classify(raw[ch.name], ch).observe(
+            counts,
+            F.expr(f"coalesce(sum({quality.COPIES}), 0)").alias("total"),
+            F.expr(f"count_if({quality.STATUS} <> 'valid')").alias("rejected"),
+        )
+        stages.write_stage(rows, path)
+        total += int(counts.get["total"])
+        rejected += int(counts.get["rejected"])
         classified[ch.name] = stages.read_stage(spark, path)
         text_files.write_header_csv(quality.quarantine_rows(classified[ch.name], ch), cfg.zones.rejected(ch.name, day))
     summary = quality.validation_summary([quality.channel_summary(classified[ch.name], ch) for ch in CHANNELS])
-    gate = quality.quality_gate(summary, cfg.max_reject_pct).first()
-    result = Validation(
-        day, classified, summary, int(gate["total_rows"]), int(gate["rejected_rows"]), float(gate["reject_pct"]), bool(gate["passed"])
-    )
+    pct = 100.0 * rejected / total if total else 0.0
+    result = Validation(day, classified, summary, total, rejected, pct, pct <= cfg.max_reject_pct)
     if result.passed:
         for ch in CHANNELS:
             stages.write_stage(quality.valid_rows(classified[ch.name], ch), cfg.zones.validated(ch.name, day))

@@ -224,7 +224,7 @@ def top_k_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 def region_product_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's share of its region's revenue per run date."""
-    return rollups.region_product_share_exact(sales_fact(spark, tables_dir))
+    return rollups.region_product_share(sales_fact(spark, tables_dir))
 
 
 def channel_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
