@@ -254,3 +254,13 @@ def null_field_profile(df: DataFrame, channel: Channel, text_columns: tuple[str,
     return wide.selectExpr(RUN_DATE, "total_rows", f"inline(array({cells}))").selectExpr(
         RUN_DATE, f"{literal(channel.name)} AS {SOURCE_CHANNEL}", "column_name", "null_rows", "sentinel_rows", "total_rows"
     )
+
+
+def reject_reason_profile(classified: DataFrame, channel: Channel) -> DataFrame:
+    """Quarantined rows per date and reason of one channel (dropped copies are not quarantined)."""
+    return (
+        classified.where(f"{STATUS} <> {literal(VALID)}")
+        .groupBy(F.col(channel.date_column).alias(RUN_DATE), F.col(STATUS).alias(REJECT_REASON))
+        .agg(F.expr("count(1)").alias("rows"))
+        .selectExpr(RUN_DATE, f"{literal(channel.name)} AS {SOURCE_CHANNEL}", REJECT_REASON, "rows")
+    )

@@ -267,3 +267,25 @@ def approx_revenue_quantiles_by_product(fact: DataFrame, accuracy: int = 10000)
     return rev.groupBy("product_name").agg(F.expr("count(1)").alias("n"), F.expr(q).alias("q")).selectExpr(
         "product_name", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
     )
+
+
+def region_spelling_variants(orders: DataFrame, drops: DataFrame) -> DataFrame:
+    """Region texts spelled several ways that differ only in case or surrounding white space.
+
+    One row per spelling of such a region, with how many rows of each channel
+    carry it; a sentinel like ``' Null '`` shows up next to ``NULL`` and ``null``.
+    """
+    texts = (
+        orders.selectExpr("region AS raw_region", "1 AS db", "0 AS file")
+        .unionByName(drops.selectExpr("region AS raw_region", "0 AS db", "1 AS file"))
+        .where("raw_region IS NOT NULL")
+        .groupBy("raw_region")
+        .agg(F.expr("sum(db)").alias("database_rows"), F.expr("sum(file)").alias("file_rows"))
+        .selectExpr("*", f"lower({strip_white_space_sql('raw_region')}) AS base_region")
+    )
+    return (
+        texts.selectExpr("*", "count(1) OVER (PARTITION BY base_region) AS spellings")
+        .where("spellings >= 2")
+        .selectExpr("base_region", "raw_region", "CAST(database_rows AS BIGINT) AS database_rows",
+                    "CAST(file_rows AS BIGINT) AS file_rows")
+    )

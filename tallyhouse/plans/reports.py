@@ -143,6 +143,14 @@ def quality_gate_by_run_date(spark: SparkSession, tables_dir: str, max_reject_pc
     return quality.quality_gate_by_date(_summary(_tables(spark, tables_dir)), max_reject_pct)
 
 
+def reject_reason_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per run date, channel and reason, over every date."""
+    t = _tables(spark, tables_dir)
+    return quality.reject_reason_profile(quality.classify(t.orders, DATABASE), DATABASE).unionByName(
+        quality.reject_reason_profile(quality.classify(t.drops, FILE), FILE)
+    )
+
+
 def null_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing and sentinel values per date, channel and source column."""
     t = _tables(spark, tables_dir)
@@ -258,6 +266,12 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.product_name_variants(t.orders, t.drops)
 
 
+def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region texts spelled several ways across both channels, with row counts per channel."""
+    t = _tables(spark, tables_dir)
+    return rollups.region_spelling_variants(t.orders, t.drops)
+
+
 def approx_distinct_customers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers per region over all run dates."""
     return rollups.approx_distinct_customers_by_region(sales_fact(spark, tables_dir))
