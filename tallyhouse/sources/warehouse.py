@@ -76,7 +76,7 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, day: str
 def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append rows (with their ``txn_date``) into their partitions, creating partitions as needed."""
     cols = [f.name for f in spark.table(table).schema.fields]
-    df.select(*cols).write.insertInto(table, overwrite=False)
+    df.select(*cols).repartition(PARTITION_COLUMN).write.insertInto(table, overwrite=False)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, days: Sequence[str]) -> None:
@@ -84,10 +84,12 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, days: S
 
     Partitions present in ``df`` are rewritten by a dynamic overwrite; any of
     ``days`` that ``df`` has no rows for is dropped, so it ends up empty just
-    as a static overwrite with no rows would leave it.
+    as a static overwrite with no rows would leave it. Rows are clustered by
+    date first, so each partition is written by one task as one file: the
+    rollups are small, and one file per date keeps later scans cheap.
     """
     cols = [f.name for f in spark.table(table).schema.fields]
-    rows = df.select(*cols).where(F.col(PARTITION_COLUMN).isin(list(days)))
+    rows = df.select(*cols).where(F.col(PARTITION_COLUMN).isin(list(days))).repartition(PARTITION_COLUMN)
     view = _view(rows)
     try:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
