@@ -306,9 +306,10 @@ def top_products_since(spark: SparkSession, tables_dir: str, since: dt.date | No
 
 
 def top_products_in_month(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, k: int = 10) -> DataFrame:
-    """Top products for the month of ``as_of`` in every year (default: the last loaded date)."""
+    """Top products for the month of ``as_of`` in every year (default: the month before the last loaded date's)."""
     tables, _, _, region_product = _warehouse(spark, tables_dir)
-    return wh.top_products_in_month(region_product, as_of or tables.latest_loaded_date(), k)
+    previous_month = tables.latest_loaded_date().replace(day=1) - dt.timedelta(days=1)
+    return wh.top_products_in_month(region_product, as_of or previous_month, k)
 
 
 def revenue_on_date(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
