@@ -9,9 +9,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tallyhouse.channels import DATABASE, FILE
-from tallyhouse.schemas import FILE_DROP_COLUMNS, ORDER_SOURCE_COLUMNS
+from tallyhouse.schemas import FILE_DROP_COLUMNS, FILE_DROP_SCHEMA, ORDER_SOURCE_COLUMNS
 from tallyhouse.sources.text_files import read_header_csv
 from tallyhouse.sources.zones import Zones
 
@@ -54,8 +55,21 @@ class Sources:
 
 
 def csv_drop_source(path_for_day: Callable[[dt.date], str]) -> Callable[[SparkSession, dt.date], DataFrame]:
-    """Reads the day's CSV drop from ``path_for_day(day)``, by position, all text."""
-    return lambda spark, day: read_header_csv(spark, path_for_day(day), FILE_DROP_COLUMNS)
+    """Reads the day's CSV drop from ``path_for_day(day)``, by position, all text.
+
+    A day without a file gives an empty drop, so the run goes on with the
+    database channel alone.
+    """
+
+    def read(spark: SparkSession, day: dt.date) -> DataFrame:
+        try:
+            return read_header_csv(spark, path_for_day(day), FILE_DROP_COLUMNS)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], FILE_DROP_SCHEMA)
+
+    return read
 
 
 def archived_sources(orders: DataFrame, drops: DataFrame) -> Sources:

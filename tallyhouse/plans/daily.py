@@ -13,6 +13,7 @@ the current stage's tasks, never a recomputation of earlier stages.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ from tallyhouse.schemas import (
 from tallyhouse.sources import stages, text_files, warehouse
 from tallyhouse.sources.zones import iso
 
+log = logging.getLogger("tallyhouse.daily")
+
 STAGES = ("land", "validate", "transform", "aggregate", "load_region", "load_region_product")
 
 
@@ -142,6 +145,7 @@ def validate_batch(
     summary = quality.validation_summary([quality.channel_summary(classified[ch.name], ch) for ch in CHANNELS])
     pct = 100.0 * rejected / total if total else 0.0
     result = Validation(day, classified, summary, total, rejected, pct, pct <= cfg.max_reject_pct)
+    log.info("validate %s: %d rows, %d rejected (%.2f%%), gate %s", day, total, rejected, pct, "passed" if result.passed else "failed")
     if result.passed:
         for ch in CHANNELS:
             stages.write_stage(quality.valid_rows(classified[ch.name], ch), cfg.zones.validated(ch.name, day))
@@ -170,6 +174,9 @@ class Transform:
     run_date: str
     fact: DataFrame
     summary: DataFrame
+    rows_before: int
+    rows_after: int
+    negatives_fixed: int
 
 
 def read_validated(spark: SparkSession, cfg: BatchConfig, channel: Channel, run_date: str | dt.date) -> DataFrame:
@@ -182,15 +189,21 @@ def transform_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.da
     day = iso(run_date)
     orders = read_validated(spark, cfg, DATABASE, day)
     drops = read_validated(spark, cfg, FILE, day)
+    tag = uuid.uuid4().hex[:8]
+    seen = {ch.name: Observation(f"valid_{ch.name}_{tag}") for ch in CHANNELS}
+    kept = Observation(f"transformed_{tag}")
     fact = conform.union_channels(
-        conform.conform_db_channel(orders),
-        conform.dedupe_by_key(conform.conform_file_channel(drops)),
-    )
+        conform.conform_db_channel(orders.observe(seen[DATABASE.name], F.expr("count(1)").alias("rows"))),
+        conform.dedupe_by_key(conform.conform_file_channel(drops.observe(seen[FILE.name], F.expr("count(1)").alias("rows")))),
+    ).observe(kept, F.expr("count(1)").alias("rows"), F.expr("count_if(was_negative_qty)").alias("negatives"))
     path = cfg.zones.transformed(day)
     stages.write_stage(fact.drop(quality.RUN_DATE), path)
+    before = sum(int(o.get["rows"]) for o in seen.values())
+    after, negatives = int(kept.get["rows"]), int(kept.get["negatives"])
+    log.info("transform %s: %d valid rows before de-duplication, %d after, %d negative quantities fixed", day, before, after, negatives)
     staged = stages.read_stage(spark, path, SALES_FACT_COLUMNS)
     dated = staged.withColumn(quality.RUN_DATE, F.lit(_day(day)))
-    return Transform(day, staged, conform.transform_summary(orders, drops, dated))
+    return Transform(day, staged, conform.transform_summary(orders, drops, dated), before, after, negatives)
 
 
 def read_transformed(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -> DataFrame:
@@ -228,7 +241,19 @@ def aggregate_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.da
     day = iso(run_date)
     fact = read_transformed(spark, cfg, day)
     fine_path = cfg.zones.aggregated("region_product_exact", day)
-    stages.write_stage(rollups.rollup_by(fact, ("region", "product_name")), fine_path)
+    totals_seen = Observation(f"totals_{uuid.uuid4().hex[:8]}")
+    fine_rows = rollups.rollup_by(fact, ("region", "product_name")).observe(
+        totals_seen,
+        F.expr("coalesce(sum(transactions), 0)").alias("transactions"),
+        F.expr("coalesce(CAST(sum(revenue_exact) AS DOUBLE), 0.0)").alias("revenue"),
+    )
+    stages.write_stage(fine_rows, fine_path)
+    log.info(
+        "aggregate %s: %d transactions, total revenue %.2f",
+        day,
+        int(totals_seen.get["transactions"]),
+        float(totals_seen.get["revenue"]),
+    )
     fine = stages.read_stage(spark, fine_path)
     outputs = {
         "by_region": rollups.region_rows(rollups.reroll(fine, ("region",))),
@@ -292,7 +317,9 @@ def load_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -
     """Create both tables if absent and replace the date's partition of each; returns the load summary."""
     load_region(spark, cfg, run_date)
     load_region_product(spark, cfg, run_date)
-    return load_summary(spark, cfg, run_date)
+    summary = load_summary(spark, cfg, run_date)
+    log.info("load %s: %s", iso(run_date), ", ".join(f"{r['table_name']} {r['rows']} rows" for r in summary.collect()))
+    return summary
 
 
 # ---------------------------------------------------------------- whole run

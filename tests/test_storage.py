@@ -114,3 +114,12 @@ def test_scan_prunes_partitions(spark, tmp_path):
     assert sorted(r["txn_date"] for r in scan.collect()) == ["2026-01-03", "2026-01-04", "2026-01-05"]
     flat = warehouse.copy_unpartitioned(spark, t, f"{t}_flat", str(tmp_path / f"{t}_flat"))
     assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, spark.table(t).collect()))
+
+
+def test_missing_drop_is_empty(spark, tmp_path):
+    from tallyhouse.plans.config import csv_drop_source
+
+    read = csv_drop_source(lambda day: str(tmp_path / f"{day:%Y-%m-%d}.csv"))
+    assert read(spark, dt.date(2026, 2, 3)).count() == 0
+    (tmp_path / "2026-02-04.csv").write_text("txn_id,cust_id,item,region,qty,price,txn_date\nC-1,1,Nut,East,1,2.00,2026-02-04\n")
+    assert read(spark, dt.date(2026, 2, 4)).count() == 1
