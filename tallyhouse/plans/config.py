@@ -87,9 +87,18 @@ def archived_sources(orders: DataFrame, drops: DataFrame) -> Sources:
 
 @dataclass(frozen=True)
 class BatchConfig:
+    """Zones, warehouse tables and the quality gate of a batch.
+
+    With ``enforce_gate`` off, validation still computes and logs the gate
+    but writes the valid rows and carries on whatever the reject rate, so a
+    single stage can be run on any date (to inspect a failing day's
+    conformed rows, for example). The daily run keeps it on.
+    """
+
     zones: Zones
     warehouse: Warehouse = field(default_factory=Warehouse)
     max_reject_pct: float = DEFAULT_MAX_REJECT_PCT
+    enforce_gate: bool = True
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -119,8 +119,9 @@ def validate_batch(
     quarantine and valid rows are read back from it.
     The quarantine is written before the gate is decided, so a failing date
     still leaves its rejects for inspection; the valid rows are written only
-    when the gate passes. With ``raise_on_failure`` a failing gate raises
-    ``QualityGateFailed`` after the quarantine is written.
+    when the gate passes (or the configuration does not enforce it). With
+    ``raise_on_failure`` a failing, enforced gate raises ``QualityGateFailed``
+    after the quarantine is written.
     """
     day = iso(run_date)
     raw = {
@@ -146,7 +147,7 @@ def validate_batch(
     pct = 100.0 * rejected / total if total else 0.0
     result = Validation(day, classified, summary, total, rejected, pct, pct <= cfg.max_reject_pct)
     log.info("validate %s: %d rows, %d rejected (%.2f%%), gate %s", day, total, rejected, pct, "passed" if result.passed else "failed")
-    if result.passed:
+    if result.passed or not cfg.enforce_gate:
         for ch in CHANNELS:
             stages.write_stage(quality.valid_rows(classified[ch.name], ch), cfg.zones.validated(ch.name, day))
     elif raise_on_failure:

@@ -1,6 +1,8 @@
 """Batch jobs run against a folder of exported tables.
 
-Each function restores the folder's warehouse history into a fresh run
+Single-stage jobs run their stage on any date, failing gate or not (the
+gate is computed and logged); the daily run, its resumption and the
+backfill enforce it. Each function restores the folder's warehouse history into a fresh run
 folder under the session's shared scratch area (``spark.checkpoint.dir``),
 replays the raw channels as that day's sources, runs the job and returns
 what it left behind, read back from storage. Single-date jobs default to the
@@ -10,6 +12,7 @@ last loaded date, the date a re-run replaces.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +27,12 @@ from tallyhouse.sources import stages, text_files, warehouse
 from tallyhouse.sources.zones import iso
 
 
-def _start(spark: SparkSession, tables_dir: str, run_date: dt.date | None) -> tuple[TableFolder, BatchConfig, str]:
+def _start(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None, enforce_gate: bool = False
+) -> tuple[TableFolder, BatchConfig, str]:
+    """Tables, a fresh run folder and the run date; single stages run without enforcing the gate."""
     tables, cfg = fresh_run(spark, tables_dir)
-    return tables, cfg, iso(run_date or tables.latest_loaded_date())
+    return tables, replace(cfg, enforce_gate=enforce_gate), iso(run_date or tables.latest_loaded_date())
 
 
 def _validated(spark: SparkSession, tables: TableFolder, cfg: BatchConfig, day: str) -> daily.Validation:
@@ -198,7 +204,7 @@ def load_summary(spark: SparkSession, tables_dir: str, run_date: dt.date | None
 
 def daily_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Run the date end to end, twice; returns the region table afterwards."""
-    tables, cfg, day = _start(spark, tables_dir, run_date)
+    tables, cfg, day = _start(spark, tables_dir, run_date, enforce_gate=True)
     daily.daily_run(spark, cfg, tables.sources(), day)
     return daily.daily_run(spark, cfg, tables.sources(), day)
 
@@ -207,7 +213,7 @@ def resume_after_stop(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, stopped_at: str = "aggregate"
 ) -> DataFrame:
     """A run stopped before ``stopped_at`` is restarted from that stage; returns the region table."""
-    tables, cfg, day = _start(spark, tables_dir, run_date)
+    tables, cfg, day = _start(spark, tables_dir, run_date, enforce_gate=True)
     previous = daily.STAGES[daily.STAGES.index(stopped_at) - 1]
     daily.daily_run(spark, cfg, tables.sources(), day, stop_after=previous)
     return daily.daily_run(spark, cfg, tables.sources(), day, start_at=stopped_at)
