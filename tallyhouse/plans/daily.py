@@ -142,7 +142,8 @@ def validate_batch(
         total += int(counts.get["total"])
         rejected += int(counts.get["rejected"])
         classified[ch.name] = stages.read_stage(spark, path)
-        text_files.write_header_csv(quality.quarantine_rows(classified[ch.name], ch), cfg.zones.rejected(ch.name, day))
+        quarantine = quality.quarantine_rows(classified[ch.name], ch).drop(ch.date_column)
+        text_files.write_header_csv(quarantine, cfg.zones.rejected(ch.name, day))
     summary = quality.validation_summary([quality.channel_summary(classified[ch.name], ch) for ch in CHANNELS])
     pct = 100.0 * rejected / total if total else 0.0
     result = Validation(day, classified, summary, total, rejected, pct, pct <= cfg.max_reject_pct)
@@ -159,7 +160,7 @@ def read_quarantine(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.da
     """The date's quarantine as written, counted per channel and reason."""
     parts = []
     for ch in CHANNELS:
-        cols = (*ch.source_columns, ch.date_column, quality.REJECT_REASON)
+        cols = (*ch.source_columns, quality.REJECT_REASON)
         rows = text_files.read_header_csv(spark, cfg.zones.rejected(ch.name, run_date), cols)
         parts.append(rows.groupBy(quality.REJECT_REASON).count().select(
             F.lit(ch.name).alias("source_channel"), quality.REJECT_REASON, F.col("count").alias("rows")

@@ -17,12 +17,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.channels import DATABASE, FILE
-from tallyhouse.operators import conform, rollups
+from tallyhouse.channels import DATABASE
+from tallyhouse.operators import conform, quality, rollups
 from tallyhouse.plans import daily, merge
 from tallyhouse.plans.config import BatchConfig
 from tallyhouse.plans.tables import TableFolder, fresh_run
-from tallyhouse.schemas import FILE_DROP_COLUMNS, ORDER_SOURCE_COLUMNS, ORDER_SOURCE_SCHEMA, SALES_FACT_COLUMNS
+from tallyhouse.schemas import (
+    FILE_DROP_COLUMNS,
+    ORDER_SOURCE_COLUMNS,
+    ORDER_SOURCE_SCHEMA,
+    REGION_DAILY_SCHEMA,
+    SALES_FACT_COLUMNS,
+)
 from tallyhouse.sources import stages, text_files, warehouse
 from tallyhouse.sources.zones import iso
 
@@ -115,8 +121,6 @@ def export_report(spark: SparkSession, tables_dir: str, run_date: dt.date | None
 def ensure_partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the region table if absent (here it exists, restored from the folder) and list its columns."""
     _, cfg = fresh_run(spark, tables_dir)
-    from tallyhouse.schemas import REGION_DAILY_SCHEMA
-
     return warehouse.ensure_partitioned_table(spark, cfg.warehouse.region_table, REGION_DAILY_SCHEMA)
 
 
@@ -158,8 +162,6 @@ def validate_batch(spark: SparkSession, tables_dir: str, run_date: dt.date | Non
 
 def quality_gate(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, max_reject_pct: float = 5.0) -> DataFrame:
     """The date's pooled gate decision as one row."""
-    from tallyhouse.operators import quality
-
     tables, cfg, day = _start(spark, tables_dir, run_date)
     result = _validated(spark, tables, cfg, day)
     return quality.quality_gate(result.summary, max_reject_pct)
@@ -222,11 +224,15 @@ def resume_after_stop(
 def backfill_run_dates(
     spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """Run every date of a range oldest first (default: the last loaded date and the week after it)."""
+    """Run every date of a range (default: the last loaded date and the week after it); returns the region table.
+
+    Runs as one set-based job (``merge.backfill_range``), which leaves the
+    tables as replaying ``daily_run`` date by date would.
+    """
     tables, cfg = fresh_run(spark, tables_dir)
     first = start or tables.latest_loaded_date()
     last = end or first + dt.timedelta(days=7)
-    return daily.backfill_run_dates(spark, cfg, tables.sources(), first, last).region_daily
+    return merge.backfill_range(spark, cfg, tables.orders, tables.drops, first, last).region_daily
 
 
 def merge_runs_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

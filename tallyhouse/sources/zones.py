@@ -35,7 +35,11 @@ class Zones:
         return self._dated("validated", run_date, channel)
 
     def rejected(self, channel: str, run_date: str | dt.date) -> str:
-        return self._dated("rejected", run_date, channel)
+        return f"{self.rejected_root(channel)}/run_date={iso(run_date)}"
+
+    def rejected_root(self, channel: str) -> str:
+        """The quarantine of one channel, every run date as a ``run_date=`` sub-directory."""
+        return f"{self.root.rstrip('/')}/rejected/{channel}"
 
     def transformed(self, run_date: str | dt.date) -> str:
         return self._dated("transformed", run_date)

@@ -110,3 +110,16 @@ def test_backfill_matches_merge(spark, setup, tmp_path):
     assert result.failed_dates == [BAD.isoformat()]
     backfilled = _rows(result.region_daily)
     assert backfilled == _rows(merge.merge_runs_into_warehouse(spark, cfg, orders, drops).region_daily)
+
+
+def test_set_based_backfill_matches_replay(spark, setup, tmp_path):
+    cfg, sources, orders, drops = setup
+    result = merge.backfill_range(spark, cfg, orders, drops, dt.date(2026, 3, 1), GOOD)
+    assert result.failed_dates == [BAD.isoformat()]
+    rows = _rows(result.region_daily)
+    assert [r for r in rows if r[4] == "2026-03-01"] == []
+    assert ("West", 9.0, 9, 9, BAD.isoformat()) in rows
+    replay = daily.backfill_run_dates(spark, cfg, sources, dt.date(2026, 3, 1), GOOD)
+    assert _rows(replay.region_daily) == rows
+    counts = {(r["source_channel"], r["reject_reason"]): r["rows"] for r in daily.read_quarantine(spark, cfg, BAD).collect()}
+    assert counts[("mysql", "duplicate_order_id")] == 1
