@@ -25,7 +25,6 @@ from tallyhouse.operators import conform, quality, rollups
 from tallyhouse.plans.config import BatchConfig, Sources
 from tallyhouse.schemas import (
     FILE_DROP_COLUMNS,
-    FILE_DROP_SCHEMA,
     ORDER_SOURCE_SCHEMA,
     PRODUCT_DAILY_SCHEMA,
     REGION_DAILY_SCHEMA,
@@ -100,10 +99,6 @@ class Validation:
         return by_channel[0].unionByName(by_channel[1]).drop(quality.RUN_DATE)
 
 
-def _source_schema(channel: Channel):
-    return ORDER_SOURCE_SCHEMA if channel is DATABASE else FILE_DROP_SCHEMA
-
-
 def validate_batch(
     spark: SparkSession,
     cfg: BatchConfig,
