@@ -55,9 +55,10 @@ def _through(spark: SparkSession, tables: TableFolder, cfg: BatchConfig, day: st
 
 
 def ingest_database_extract(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """Land the date's database snapshot as headerless text and read it back typed."""
+    """Land the date's database snapshot as headerless text (twice, to show the replace) and read it back typed."""
     tables, cfg, day = _start(spark, tables_dir, run_date)
-    daily.land_database_extract(spark, cfg, tables.sources(), day)
+    for _ in range(2):
+        daily.land_database_extract(spark, cfg, tables.sources(), day)
     return text_files.read_headerless_extract(spark, cfg.zones.raw(DATABASE.name, day), ORDER_SOURCE_SCHEMA)
 
 
@@ -74,9 +75,10 @@ def land_extract(spark: SparkSession, tables_dir: str, run_date: dt.date | None
 
 
 def ingest_file_drop(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """Copy the date's CSV drop into the raw zone and read it back by position, all text."""
+    """Copy the date's CSV drop into the raw zone (twice, to show the replace) and read it back by position."""
     tables, cfg, day = _start(spark, tables_dir, run_date)
-    path = daily.land_file_drop(spark, cfg, tables.sources(), day)
+    for _ in range(2):
+        path = daily.land_file_drop(spark, cfg, tables.sources(), day)
     return text_files.read_header_csv(spark, path, FILE_DROP_COLUMNS)
 
 
