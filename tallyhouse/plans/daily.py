@@ -237,41 +237,57 @@ def aggregate_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.da
     """
     day = iso(run_date)
     fact = read_transformed(spark, cfg, day)
-    fine_path = cfg.zones.aggregated("region_product_exact", day)
     totals_seen = Observation(f"totals_{uuid.uuid4().hex[:8]}")
     fine_rows = rollups.rollup_by(fact, ("region", "product_name")).observe(
         totals_seen,
         F.expr("coalesce(sum(transactions), 0)").alias("transactions"),
         F.expr("coalesce(CAST(sum(revenue_exact) AS DOUBLE), 0.0)").alias("revenue"),
     )
-    stages.write_stage(fine_rows, fine_path)
+    # The region x product rollup is staged with its exact sums next to the
+    # table columns; the coarser rollups are re-aggregated from it.
+    fine_path = cfg.zones.aggregated("by_region_product", day)
+    stages.write_stage(_with_exact(fine_rows), fine_path)
     log.info(
         "aggregate %s: %d transactions, total revenue %.2f",
         day,
         int(totals_seen.get["transactions"]),
         float(totals_seen.get["revenue"]),
     )
-    fine = stages.read_stage(spark, fine_path)
-    outputs = {
+    fine = stages.read_stage(spark, fine_path).withColumn(quality.RUN_DATE, F.lit(_day(day)))
+    staged = {"by_region_product": fine.select(*[f.name for f in ROLLUP_SCHEMAS["by_region_product"].fields])}
+    derived = {
         "by_region": rollups.region_rows(rollups.reroll(fine, ("region",))),
         "top_products": rollups.product_rows(rollups.reroll(fine, ("product_name",))),
-        "by_region_product": rollups.region_product_rows(fine),
     }
+    for name, df in derived.items():
+        path = cfg.zones.aggregated(name, day)
+        stages.write_stage(df, path)
+        staged[name] = stages.read_stage(spark, path, [f.name for f in ROLLUP_SCHEMAS[name].fields])
     orders = {
         "by_region": rollups.revenue_rank_order("total_revenue", "region"),
         "top_products": rollups.revenue_rank_order("total_revenue", "product_name"),
         "by_region_product": [F.col("region").asc_nulls_last(), *rollups.revenue_rank_order("total_revenue", "product_name")],
     }
-    staged: dict[str, DataFrame] = {}
-    for name, df in outputs.items():
-        path = cfg.zones.aggregated(name, day)
-        stages.write_stage(df, path)
-        staged[name] = stages.read_stage(spark, path, [f.name for f in ROLLUP_SCHEMAS[name].fields])
+    for name in ROLLUP_SCHEMAS:
         text_files.export_report(staged[name], cfg.zones.report(day, name), orders[name])
     totals = rollups.totals_rows(rollups.reroll(fine, ()))
     return Aggregation(day, staged["by_region"], staged["top_products"], staged["by_region_product"], totals)
 
 
+def _with_exact(fine: DataFrame) -> DataFrame:
+    """Region x product rows in table form plus the exact sums they were rounded from."""
+    return fine.selectExpr(
+        "region",
+        "product_name",
+        "CAST(revenue_exact AS DOUBLE) AS total_revenue",
+        "CAST(units AS BIGINT) AS total_units",
+        f"date_format({quality.RUN_DATE}, 'yyyy-MM-dd') AS txn_date",
+        "revenue_exact",
+        "units",
+        "transactions",
+    )
+
+
 def read_report(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date, rollup: str = "top_products") -> DataFrame:
     """An exported rollup read back with ``line_no`` in file order."""
     path = cfg.zones.report(run_date, rollup)

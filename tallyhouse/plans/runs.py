@@ -27,6 +27,7 @@ from tallyhouse.schemas import (
     ORDER_SOURCE_COLUMNS,
     ORDER_SOURCE_SCHEMA,
     REGION_DAILY_SCHEMA,
+    REGION_PRODUCT_DAILY_SCHEMA,
     SALES_FACT_COLUMNS,
 )
 from tallyhouse.sources import stages, text_files, warehouse
@@ -180,7 +181,8 @@ def aggregate_batch(spark: SparkSession, tables_dir: str, run_date: dt.date | No
     """Roll the date up; returns the staged region x product rollup."""
     tables, cfg, day = _start(spark, tables_dir, run_date)
     _through(spark, tables, cfg, day, "aggregate")
-    return stages.read_stage(spark, cfg.zones.aggregated("by_region_product", day))
+    columns = [f.name for f in REGION_PRODUCT_DAILY_SCHEMA.fields]
+    return stages.read_stage(spark, cfg.zones.aggregated("by_region_product", day), columns)
 
 
 def stamp_run_date(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
