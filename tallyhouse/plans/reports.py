@@ -355,6 +355,18 @@ def warehouse_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.warehouse_date_audit(region)
 
 
+def warehouse_gap_backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run dates with raw rows that the warehouse lacks or holds twice: what a backfill should rerun."""
+    tables, _, region, _ = _warehouse(spark, tables_dir)
+    raw = (
+        tables.orders.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(tables.drops.groupBy(F.col("drop_date").alias("run_date")).agg(F.count(F.lit(1)).alias("n")))
+        .groupBy("run_date")
+        .agg(F.sum("n").alias("raw_rows"))
+    )
+    return wh.backfill_candidates(region, raw)
+
+
 def forecast_region_revenue(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
     """Per region, a daily revenue forecast for the weeks after the last loaded date."""
     _, _, region, _ = _warehouse(spark, tables_dir)
