@@ -19,8 +19,11 @@ RENAMED = {
     "is_null_sentinel": reports.is_null_sentinel_report,
 }
 
-# Jobs that write a fresh run folder each time; slower, so checked on the small tables only.
+# Jobs that write a fresh run folder each time; slower, so most are checked on the small tables only.
 WRITING = {name for name in dir(runs) if not name.startswith("_")}
+# Writing jobs also checked on the odd tables, where the default date fails its gate: single stages run
+# regardless, and the multi-date jobs skip the failing dates.
+WRITING_ON_ODD = ["transform_batch", "aggregate_batch", "validate_batch", "backfill_run_dates", "merge_runs_into_warehouse"]
 
 
 def report(name: str):
@@ -40,3 +43,15 @@ def test_small_tables(spark, tables_small, name):
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in WRITING])
 def test_odd_tables(spark, tables_odd, name):
     assert_same_rows(report(name)(spark, tables_odd), tables_odd, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", WRITING_ON_ODD)
+def test_odd_tables_writing_jobs(spark, tables_odd, name):
+    assert_same_rows(report(name)(spark, tables_odd), tables_odd, reference_sql(name))
+
+
+def test_daily_run_stops_on_a_failing_gate(spark, tables_odd):
+    from tallyhouse.plans.daily import QualityGateFailed
+
+    with pytest.raises(QualityGateFailed):
+        runs.daily_run(spark, tables_odd)
