@@ -228,15 +228,21 @@ def resume_after_stop(
 def backfill_run_dates(
     spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """Run every date of a range (default: the last loaded date and the week after it); returns the region table.
+    """Run every date of a range (default: every run date of the raw channels); returns the region table.
 
     Runs as one set-based job (``merge.backfill_range``), which leaves the
     tables as replaying ``daily_run`` date by date would.
     """
     tables, cfg = fresh_run(spark, tables_dir)
-    first = start or tables.latest_loaded_date()
-    last = end or first + dt.timedelta(days=7)
-    return merge.backfill_range(spark, cfg, tables.orders, tables.drops, first, last).region_daily
+    if start is None or end is None:
+        span = (
+            tables.orders.select(F.col("run_date").alias("d"))
+            .unionByName(tables.drops.select(F.col("drop_date").alias("d")))
+            .agg(F.min("d"), F.max("d"))
+            .first()
+        )
+        start, end = start or span[0], end or span[1]
+    return merge.backfill_range(spark, cfg, tables.orders, tables.drops, start, end).region_daily
 
 
 def merge_runs_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

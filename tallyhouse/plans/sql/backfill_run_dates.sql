@@ -1,12 +1,14 @@
 WITH
 -- with: common_sales
 -- with: common_gates
+span AS (
+  SELECT min(d) AS lo, max(d) AS hi FROM (SELECT run_date AS d FROM order_extract UNION ALL SELECT drop_date FROM file_drop)
+),
 passing AS (
-  SELECT strftime(g.run_date, '%Y-%m-%d') AS txn_date
-  FROM gates g, params WHERE g.passed AND g.run_date BETWEEN params.d AND params.d + INTERVAL 7 DAY
+  SELECT strftime(g.run_date, '%Y-%m-%d') AS txn_date FROM gates g WHERE g.passed
 ),
 in_range AS (
-  SELECT strftime(CAST(params.d + INTERVAL (i) DAY AS DATE), '%Y-%m-%d') AS txn_date FROM params, range(8) t(i)
+  SELECT strftime(CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE), '%Y-%m-%d') AS txn_date FROM span
 ),
 cleared AS (
   SELECT txn_date FROM in_range
