@@ -29,7 +29,7 @@ file_parsed_all AS (
          nullif(trim(region), '') AS region,
          CASE WHEN regexp_full_match(trim(qty), '[+-]?[0-9]+') THEN TRY_CAST(trim(qty) AS INTEGER) END AS q,
          CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-              THEN round(TRY_CAST(trim(price) AS DECIMAL(38,6)), 2) END AS p,
+              THEN round(TRY_CAST(regexp_extract(trim(price), '^([+-]?[0-9]*(\.[0-9]{0,3})?)', 1) AS DECIMAL(38,3)), 2) END AS p,
          CAST(CASE WHEN regexp_full_match(txn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                    THEN try_strptime(txn_date, '%Y-%m-%d') END AS DATE) AS txn_date,
          valid_row

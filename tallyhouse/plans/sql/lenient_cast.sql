@@ -12,7 +12,7 @@ parsed AS (
               WHEN column_name = 'qty' AND regexp_full_match(trim(raw_text), '[+-]?[0-9]+')
                 THEN CAST(TRY_CAST(trim(raw_text) AS INTEGER) AS BIGINT) END AS int_value,
          CASE WHEN column_name = 'price' AND regexp_full_match(trim(raw_text), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-                THEN round(TRY_CAST(trim(raw_text) AS DECIMAL(38,6)), 2) END AS p
+                THEN round(TRY_CAST(regexp_extract(trim(raw_text), '^([+-]?[0-9]*(\.[0-9]{0,3})?)', 1) AS DECIMAL(38,3)), 2) END AS p
   FROM texts
 )
 SELECT column_name, raw_text, int_value,

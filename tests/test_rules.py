@@ -101,12 +101,13 @@ def test_iso_date_only(spark):
 
 def test_lenient_numbers(spark):
     texts = ["3.5", "1e2", "two", "12,50", "$30.00", "+4", "12.345", " 7 ", "-0.005", "99999999.994", "99999999.995",
-             "0000000012.50", ".5", "１２", "9223372036854775808"]
+             "0000000012.50", ".5", "１２", "9223372036854775808", "0.0049999", "+12.345"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = {r["t"]: r for r in df.select("t", lenient_int("t", "int").alias("i"), lenient_decimal("t").alias("d")).collect()}
     assert rows["3.5"]["i"] is None and rows["1e2"]["i"] is None and rows["two"]["i"] is None
     assert rows["+4"]["i"] == 4 and rows[" 7 "]["i"] == 7 and rows["１２"]["i"] is None
     assert rows["12.345"]["d"] == Decimal("12.35")
+    assert rows["0.0049999"]["d"] == Decimal("0.00") and rows["+12.345"]["d"] == Decimal("12.35")
     assert rows["-0.005"]["d"] == Decimal("-0.01")
     assert rows["12,50"]["d"] is None and rows["$30.00"]["d"] is None and rows["1e2"]["d"] is None
     assert rows["99999999.994"]["d"] == Decimal("99999999.99") and rows["99999999.995"]["d"] is None
