@@ -82,8 +82,9 @@ def _bounds(rows: DataFrame, pivots: np.ndarray, k: int) -> Cells:
     size, inner = np.sqrt((pivots**2).sum(1)), pivots @ pivots.T
     reach = size + radius
     sure: list[list[float]] = [[] for _ in range(n)]
+    spread = np.maximum(radius, 0)
     for r in near.select("cell", "distance").collect():
-        low = inner[:, r["cell"]] - radius * size[r["cell"]] - reach * r["distance"]
+        low = inner[:, r["cell"]] - spread * size[r["cell"]] - (size + spread) * r["distance"]
         for i in range(n):
             sure[i].append(low[i])
     threshold = np.array([sorted(x, reverse=True)[k] if len(x) > k else -np.inf for x in sure])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, decontamination, knn, language, near_duplicates, secrets, toxicity, url_filter
+from tallyhouse.llm import bpe, decontamination, knn, language, near_duplicates, quality, secrets, toxicity, url_filter, warc
 from tallyhouse.plans.config import new_run_folder
 
 
@@ -99,3 +99,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings")
     found = knn.top_matches(vectors, F.col("vec_id") % 20 == 0, k=20, key="vec_id", vector="embedding")
     return found.select("query_id", "rank", F.col("match_id").alias("vec_id"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from a newly written web archive."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return warc.archive_and_read(pages, new_run_folder(spark, "warc")).drop("payload")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; one fold in five is held out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = quality.fit(docs, table(spark, folder, "labels"), ~held_out)
+    scored = quality.score(docs.select("doc_id", "text", "source", "lang", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

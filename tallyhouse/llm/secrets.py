@@ -36,6 +36,8 @@ MORE = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, *MORE)
+#: Findings are sent to every executor while they hold at most so many spans.
+BROADCAST_SPANS = 500_000
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 
 
@@ -96,8 +98,14 @@ def find_in_versions(versions: DataFrame, ledger: str, text: str = "text", rules
     return versions.withColumn("blob", F.sha2(content, 256)).drop("spans", text).join(findings, "blob", "left")
 
 
-def redact(found: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Replaces every span in ``spans`` by ``mask``; overlapping spans are masked as one."""
+def redact(docs: DataFrame, ledger: str, text: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in its text replaced by ``mask``; secrets that overlap are masked as one."""
+    findings = update_ledger(docs, ledger, text).where(F.size("spans") > 0).dropDuplicates(["blob"])
+    findings = findings.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    spans = findings.agg(F.sum(F.size("_spans"))).first()[0] or 0
+    findings = F.broadcast(findings) if spans <= BROADCAST_SPANS else findings
+    blob = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    found = docs.withColumn("_blob", blob).join(findings, "_blob", "left").drop("_blob")
 
     def mask_all(value: str, spans: list) -> str:
         out, end = [], 0
@@ -109,8 +117,8 @@ def redact(found: DataFrame, text: str = "text", mask: str = "[secret]") -> Data
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, texts, spans = batch.schema.get_field_index(text), batch.column(text), batch.column("spans")
+            at, texts, spans = batch.schema.get_field_index(text), batch.column(text), batch.column("_spans")
             clean = [mask_all(x.as_py(), y.as_py()) if y.is_valid and x.is_valid else x.as_py() for x, y in zip(texts, spans, strict=True)]
-            yield batch.set_column(at, text, pa.array(clean, pa.string()))
+            yield batch.set_column(at, text, pa.array(clean, pa.string())).drop_columns(["_spans"])
 
-    return found.mapInArrow(masked, found.schema)
+    return found.mapInArrow(masked, docs.schema)
