@@ -3,11 +3,13 @@
 Repeats count: two documents are linked if the multiset overlap of their
 shingles is at least 0.8. BagMinHash signatures, cut into bands, put similar
 documents into common buckets. Within a bucket not all pairs are compared:
-a few members, the hubs, meet all others, linked documents merge into one
-class, and only buckets that still hold several classes go on with more hubs.
-That ends when every two members of a bucket were compared or share a class,
-so a large group of copies costs a few comparisons per document and loses no
-link that the buckets offer.
+a few members, the hubs, meet all others, and linked documents merge into one
+class. Buckets that still hold several classes go on with nine hubs, which
+compares every two members of a bucket of up to ten. Larger buckets go on with
+ever more hubs for as long as that pays: a round in which fewer than one pair
+in a hundred is similar is the last. So a large group of copies costs a few
+comparisons per document. Two members of such a group can only be missed if
+neither is a hub and no chain of similar documents joins them.
 
 Equal texts are copies whatever their length. A null text is a class of its
 own. Texts of one to four words match only equal texts. Rows that repeat a
@@ -29,7 +31,9 @@ from tallyhouse.llm.shingles import shingle_hashes
 from tallyhouse.llm.store import broadcast_if_small, saved
 
 SIMILARITY = 0.8
-MORE_HUBS = 8
+MORE_HUBS = 9
+#: Least share of similar pairs in a round that makes another round worth its cost.
+YIELD = 0.01
 
 
 def _bags(batch: pa.RecordBatch, column: int) -> list[np.ndarray]:
@@ -62,8 +66,10 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nodes = saved(sketches.where("content is not null").groupBy("content").agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "nodes")
 
     members = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    shared = members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(members.join(shared, ["band", "value"]), "members").withColumn("class", F.col("node"))
+    shared = members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(shared, ["band", "value"]), "members")
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    members = saved(members.drop("n").join(company, "node").withColumn("class", F.col("node")), "members")
 
     ids = broadcast_if_small(members.select("node").distinct())
     texts = docs.select(F.col(key).alias("node"), shingle_hashes(text).alias("shingles")).join(ids, "node", "left_semi")
@@ -72,13 +78,15 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = nodes.select("node", F.col("node").alias("class"))
     hubs, compared = 1, 0
     while not members.isEmpty():
-        pairs = _hub_pairs(members, compared, hubs)
+        pairs = saved(_hub_pairs(members, compared, hubs), "pairs")
         links = saved(_similar(pairs, sets, similarity), "links")
         if not links.isEmpty():
             roots = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
             roots = roots.withColumnRenamed("node", "class")
             classes = saved(_moved(classes, roots), "classes")
             members = _moved(members, roots)
+        if compared and links.count() < YIELD * pairs.count():
+            break
         compared, hubs = hubs, hubs * MORE_HUBS
         open_buckets = members.groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
         open_buckets = open_buckets.where((F.col("low") != F.col("high")) & (F.col("n") > compared + 1)).select("band", "value")
@@ -98,11 +106,11 @@ def _moved(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _hub_pairs(members: DataFrame, compared: int, hubs: int) -> DataFrame:
     """Members of different classes in one bucket of which one is among the bucket's hubs.
 
-    The order of members depends on the node alone, so a group that fills many
-    buckets has the same hubs in all of them. The first ``compared`` hubs have
-    met everyone before.
+    Members that share buckets with the most others come first: the text that a
+    group of copies was made from is closest to all of them. The first
+    ``compared`` hubs have met everyone before.
     """
-    order = Window.partitionBy("band", "value").orderBy(F.xxhash64("node"), "node")
+    order = Window.partitionBy("band", "value").orderBy(F.desc("company"), "node")
     ranked = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs)
     chosen = ranked.where(F.col("rank") > compared).select("band", "value", F.col("node").alias("hub"), F.col("class").alias("hub_class"))
     met = members.join(chosen, ["band", "value"]).where("class != hub_class")
