@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import ident, literal
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Sign, integer digits without leading zeros, and the first three fractional digits.
-DECIMAL_PARTS = r"^([+-]?)0*([0-9]*)(\.([0-9]{0,3})[0-9]*)?$"
+DECIMAL_PARTS = r"^([+-]?)0*([0-9]*)(\.([0-9]{0,3})[0-9]*)?\z"
 INT_MIN = -(2**31)
 
 

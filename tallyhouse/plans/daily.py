@@ -53,6 +53,20 @@ def _day(run_date: str | dt.date) -> dt.date:
     return run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
 
 
+def _record_gate(spark: SparkSession, cfg: BatchConfig, day: str, passed: bool, reject_pct: float | None) -> None:
+    """Keeps the date's latest gate decision; a null rate means that its raw rows are not validated yet."""
+    stages.write_stage(spark.createDataFrame([(passed, reject_pct)], "passed boolean, reject_pct double"), cfg.zones.gate(day))
+
+
+def require_passed_gate(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -> None:
+    """Raises unless the date's latest landed rows have passed the gate."""
+    gate = stages.read_stage(spark, cfg.zones.gate(run_date)).first()
+    if gate["reject_pct"] is None:
+        raise RuntimeError(f"run date {iso(run_date)}: the landed rows are not validated; start at validate")
+    if not gate["passed"]:
+        raise QualityGateFailed(iso(run_date), gate["reject_pct"], cfg.max_reject_pct)
+
+
 # ---------------------------------------------------------------- land
 
 
@@ -119,6 +133,7 @@ def validate_batch(
     after the quarantine is written.
     """
     day = iso(run_date)
+    _record_gate(spark, cfg, day, False, None)
     raw = {
         DATABASE.name: orders if orders is not None else read_raw_orders(spark, cfg, day),
         FILE.name: drops if drops is not None else read_raw_drops(spark, cfg, day),
@@ -146,7 +161,8 @@ def validate_batch(
     if result.passed or not cfg.enforce_gate:
         for ch in CHANNELS:
             stages.write_stage(quality.valid_rows(classified[ch.name], ch), cfg.zones.validated(ch.name, day))
-    elif raise_on_failure:
+    _record_gate(spark, cfg, day, result.passed, pct)
+    if not result.passed and cfg.enforce_gate and raise_on_failure:
         raise QualityGateFailed(day, result.reject_pct, cfg.max_reject_pct)
     return result
 
@@ -351,18 +367,21 @@ def daily_run(
     Stops with ``QualityGateFailed`` when the gate fails (the quarantine is
     written, the warehouse untouched). Starting at a later stage resumes a run
     that stopped there: every stage replaces its own output for the date, so
-    the result equals one uninterrupted run. Returns the region table.
+    the result equals one uninterrupted run. Stages after the validation only
+    start if the date's latest landed rows have passed the gate. Returns the region table.
     """
     first, last = STAGES.index(start_at), STAGES.index(stop_after)
     day = iso(run_date)
     steps = {
-        "land": lambda: (land_database_extract(spark, cfg, sources, day), land_file_drop(spark, cfg, sources, day)),
+        "land": lambda: (_record_gate(spark, cfg, day, False, None), land_database_extract(spark, cfg, sources, day), land_file_drop(spark, cfg, sources, day)),
         "validate": lambda: validate_batch(spark, cfg, day),
         "transform": lambda: transform_batch(spark, cfg, day),
         "aggregate": lambda: aggregate_batch(spark, cfg, day),
         "load_region": lambda: load_region(spark, cfg, day),
         "load_region_product": lambda: load_region_product(spark, cfg, day),
     }
+    if first > STAGES.index("validate") and cfg.enforce_gate:
+        require_passed_gate(spark, cfg, day)
     for name in STAGES[first : last + 1]:
         steps[name]()
     ensure_tables(spark, cfg)

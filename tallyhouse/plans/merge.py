@@ -11,6 +11,7 @@ The work is a fixed number of shuffles however many dates there are.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from tallyhouse.sources import stages, text_files, warehouse
 from tallyhouse.sources.zones import iso
 
 
+log = logging.getLogger("tallyhouse.merge")
+
+
 @dataclass
 class Merge:
     passed_dates: list[str]
@@ -40,7 +44,7 @@ def _write_quarantine(spark: SparkSession, cfg: BatchConfig, classified: DataFra
         *cols, f"date_format(`{channel.date_column}`, 'yyyy-MM-dd') AS run_date"
     )
     (
-        rows.repartition("run_date")
+        rows.hint("rebalance", F.col("run_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**text_files.CSV_WRITE_OPTIONS)
@@ -75,6 +79,7 @@ def _replay(
     decided = gates.select(F.date_format("run_date", "yyyy-MM-dd").alias("d"), "passed").collect()
     passed = sorted(r["d"] for r in decided if r["passed"])
     failed = sorted(r["d"] for r in decided if not r["passed"])
+    log.info("merge: %d dates pass the gate, %d fail: %s", len(passed), len(failed), ", ".join(failed) or "none")
     for ch in CHANNELS:
         _write_quarantine(spark, cfg, classified[ch.name], ch, [r["d"] for r in decided])
 

@@ -24,26 +24,18 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 CSV_READ_OPTIONS = {
     **CSV_WRITE_OPTIONS,
     "mode": "FAILFAST",
     "multiLine": "false",
     "enforceSchema": "true",
+    # Spark otherwise cuts only the columns that a query reads, and misses lines with too many or too few fields.
+    "columnPruning": "false",
 }
 
 
-def require_full_width(spark: SparkSession) -> None:
-    """Make CSV reads parse every field of a line, so a wrong field count always fails.
-
-    Spark's CSV parser normally tokenizes only the columns a query reads, and
-    then cannot see that a line has too many or too few fields. The raw zone
-    is small next to what it feeds, so the batch trades that pruning for the
-    check; the setting applies to the whole session.
-    """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-
-
 def _all_text(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType()) for f in schema.fields])
 
@@ -67,7 +59,6 @@ def land_extract(df: DataFrame, path: str) -> None:
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", '""')
         .option("header", "false")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
 
@@ -78,7 +69,6 @@ def read_headerless_extract(spark: SparkSession, path: str, schema: StructType)
     The NULL marker reads as NULL in every column; a line with a different
     field count fails the read.
     """
-    require_full_width(spark)
     text = _all_text(schema)
     raw = (
         spark.read.schema(text)
@@ -105,7 +95,6 @@ def write_header_csv(df: DataFrame, path: str, single_file: bool = False) -> Non
         out.write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
         .option("header", "true")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
 
@@ -117,7 +106,6 @@ def read_header_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) ->
     empty field is NULL; surrounding spaces are kept; a line with a different
     field count fails the read.
     """
-    require_full_width(spark)
     schema = StructType([StructField(c, StringType()) for c in columns])
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", "true").csv(path)
 

@@ -91,11 +91,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, days: S
     cols = [f.name for f in spark.table(table).schema.fields]
     rows = df.select(*cols).where(F.col(PARTITION_COLUMN).isin(list(days))).repartition(PARTITION_COLUMN)
     view = _view(rows)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
     try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        spark.conf.set(mode, "dynamic")
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN}) SELECT * FROM {view}")
     finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set(mode, before)
         spark.catalog.dropTempView(view)
     written = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
     for day in sorted(set(days) - written):

@@ -31,6 +31,9 @@ class Zones:
     def classified(self, channel: str, run_date: str | dt.date) -> str:
         return self._dated("classified", run_date, channel)
 
+    def gate(self, run_date: str | dt.date) -> str:
+        return self._dated("gate", run_date)
+
     def validated(self, channel: str, run_date: str | dt.date) -> str:
         return self._dated("validated", run_date, channel)
 

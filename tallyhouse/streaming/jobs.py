@@ -1,15 +1,15 @@
 """Streaming jobs over landing folders of arriving channel files.
 
-Each landing folder receives Parquet files of one channel's rows, every file
-holding whole run dates (a date never spans two files) and files arriving in
-date order. Validation needs a whole date (a key is a duplicate only among
-that date's rows), so the jobs work per micro-batch with ``foreachBatch``
-and write their results partitioned by date with a dynamic partition
-overwrite: replaying a batch after a failure rewrites exactly the dates it
-holds, which makes the sinks exactly-once together with the checkpoint.
-
-The only operator with cross-batch state is the transaction de-duplication,
-which uses Spark's watermarked de-duplication so its state stays bounded.
+Each landing folder receives Parquet files of one channel's rows. A run date
+may be spread over many files, and files may arrive late and in any order.
+Validation needs a whole date (a key is a duplicate only among that date's
+rows), so every job keeps the rows that arrived, by date and micro-batch, and
+works out the dates that a batch touches from all their rows so far.
+
+Results are written by date with a dynamic partition overwrite. A batch that
+is replayed after a failure replaces its own part of the kept rows and then
+the same dates, so nothing is lost or counted twice. Kept rows lie beside the
+checkpoint and can be expired by date once no more files can come for it.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def _create_folder(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def archive_schema(channel: Channel) -> StructType:
-    return ORDER_ARCHIVE_SCHEMA if channel is DATABASE else FILE_ARCHIVE_SCHEMA
+    return StructType(list((ORDER_ARCHIVE_SCHEMA if channel is DATABASE else FILE_ARCHIVE_SCHEMA).fields))
 
 
 def channel_stream(spark: SparkSession, channel: Channel, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -79,8 +79,27 @@ def _overwrite_dates(df: DataFrame, path: str, date_column: str) -> None:
     )
 
 
-def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+def _run(
+    channel: Channel,
+    landing: DataFrame,
+    process: Callable[[DataFrame], None],
+    checkpoint_dir: str,
+    available_now: bool,
+) -> StreamingQuery:
+    """Calls ``process`` with all rows so far of the dates that each micro-batch touches."""
+    arrived_dir = f"{checkpoint_dir.rstrip('/')}-arrived"
+    part = "_batch"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn(part, F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(channel.date_column, part).parquet(arrived_dir)
+        arrived = spark.read.schema(archive_schema(channel).add(part, LongType())).parquet(arrived_dir)
+        dates = [r[0] for r in arrived.where(F.col(part) == batch_id).select(channel.date_column).distinct().collect()]
+        if dates:
+            process(arrived.where(F.col(channel.date_column).isin(dates)).drop(part))
+
+    writer = landing.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -99,13 +118,13 @@ def validate_file_drops(
 ) -> StreamingQuery:
     """Validate and conform file drops as they land.
 
-    Per micro-batch: classify the batch's drop dates, write their quarantine,
+    Per micro-batch: classify the drop dates it touches, write their quarantine,
     and write the conformed, de-duplicated valid rows, each partitioned by
     date. Progress is kept in ``checkpoint_dir``, so a restart resumes after
     the last committed batch.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame) -> None:
         classified = quality.classify(batch, FILE).persist()
         try:
             _overwrite_dates(quality.quarantine_rows(classified, FILE), quarantine_dir, FILE.date_column)
@@ -115,7 +134,7 @@ def validate_file_drops(
         finally:
             classified.unpersist()
 
-    return _run(channel_stream(spark, FILE, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
+    return _run(FILE, channel_stream(spark, FILE, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 
 
 def read_conformed_drops(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -143,7 +162,7 @@ def region_revenue_partials(
 
     _create_folder(spark, f"{partials_dir}/{channel.name}", REGION_PARTIAL_SCHEMA)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame) -> None:
         valid = quality.unique_key_rows(batch, channel)
         if channel is DATABASE:
             fact = conform.conform_db_channel(valid)
@@ -151,7 +170,7 @@ def region_revenue_partials(
             fact = conform.dedupe_by_key(conform.conform_file_channel(valid))
         _overwrite_dates(rollups.rollup_by(fact, ("region",)), f"{partials_dir}/{channel.name}", quality.RUN_DATE)
 
-    return _run(channel_stream(spark, channel, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
+    return _run(channel, channel_stream(spark, channel, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 
 
 def running_region_revenue(spark: SparkSession, partials_dir: str) -> DataFrame:
@@ -168,32 +187,20 @@ def dedupe_transactions(
     landing_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    delay: str = "2 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emit one row per (drop_date, txn_id) of the file stream; rows with a NULL id are left out.
+    """Keep one row per (drop_date, txn_id) of the file stream; rows with a NULL id are left out.
 
-    Uses watermarked de-duplication on the drop date: keys are remembered
-    until the watermark passes their date plus ``delay``, so state stays
-    bounded; drops arriving later than that are treated as late. The Parquet
-    sink with its checkpoint never emits a key twice across restarts.
+    A drop is never too late: its date is written anew with all its ids.
     """
-    rows = channel_stream(spark, FILE, landing_dir, files_per_batch).where(F.col("txn_id").isNotNull())
-    deduped = (
-        rows.withColumn("_event", F.col(FILE.date_column).cast("timestamp"))
-        .withWatermark("_event", delay)
-        .dropDuplicatesWithinWatermark([FILE.date_column, "txn_id"])
-        .drop("_event")
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    _create_folder(spark, output_dir, FILE_ARCHIVE_SCHEMA)
+
+    def process(batch: DataFrame) -> None:
+        known = batch.where(F.col("txn_id").isNotNull())
+        _overwrite_dates(known.dropDuplicates([FILE.date_column, "txn_id"]), output_dir, FILE.date_column)
+
+    return _run(FILE, channel_stream(spark, FILE, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 
 
 def read_deduped_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -217,11 +224,11 @@ def gate_partials(
 
     _create_folder(spark, f"{partials_dir}/{channel.name}", GATE_PARTIAL_SCHEMA)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame) -> None:
         summary = quality.channel_summary(quality.classify(batch, channel), channel)
         _overwrite_dates(summary, f"{partials_dir}/{channel.name}", quality.RUN_DATE)
 
-    return _run(channel_stream(spark, channel, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
+    return _run(channel, channel_stream(spark, channel, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 
 
 def live_quality_gate(spark: SparkSession, partials_dir: str, max_reject_pct: float = 5.0) -> DataFrame:

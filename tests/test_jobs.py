@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import daily, merge
 from tallyhouse.plans.config import BatchConfig, Warehouse, archived_sources
@@ -85,6 +87,22 @@ def test_resume_from_any_stage_equals_clean_run(spark, setup, stage):
     assert resumed == clean
 
 
+@pytest.mark.parametrize("validated", [False, True])
+def test_later_stages_refuse_rows_that_have_not_passed_the_gate(spark, setup, validated):
+    cfg, sources, orders, drops = setup
+    daily.daily_run(spark, cfg, sources, GOOD)
+    before = _rows(spark.table(cfg.warehouse.region_table))
+    bad = dataclasses.replace(sources, orders=lambda spark, day: sources.orders(spark, day).withColumn("region", F.lit(None).cast("string")))
+    if validated:
+        with pytest.raises(daily.QualityGateFailed):
+            daily.daily_run(spark, cfg, bad, GOOD)
+    else:
+        daily.daily_run(spark, cfg, bad, GOOD, stop_after="land")
+    with pytest.raises(RuntimeError):
+        daily.daily_run(spark, cfg, bad, GOOD, start_at="transform")
+    assert _rows(spark.table(cfg.warehouse.region_table)) == before
+
+
 def test_empty_day_passes_and_clears_date(spark, setup):
     cfg, sources, _, _ = setup
     empty_day = dt.date(2026, 3, 1)

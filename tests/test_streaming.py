@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tallyhouse.channels import DATABASE, FILE
 from tallyhouse.operators import conform, quality, rollups
 from tallyhouse.streaming import jobs
 from tests import fixtures
 
-DAY2 = dt.date(2026, 3, 5)
+DAY2 = fixtures.RUN + dt.timedelta(days=6)
 
 
 def _drops(spark):
@@ -20,8 +22,15 @@ def _orders(spark):
     return fixtures.orders(spark).unionByName(fixtures.orders(spark, fixtures.ORDER_ROWS[:4], DAY2))
 
 
-def _land(df, column, day, path):
-    df.where(f"{column} = DATE'{day.isoformat()}'").repartition(1).write.mode("append").parquet(path)
+def _arrivals(df, column):
+    """Three arrivals: part of both days, then the later day's rest, then the earlier day's rest, six days late."""
+    rows = df.withColumn("_n", F.pmod(F.monotonically_increasing_id(), F.lit(2))).persist()
+    early = F.col(column) == F.lit(fixtures.RUN)
+    return [x.drop("_n") for x in (rows.where("_n = 0"), rows.where(~early & (F.col("_n") == 1)), rows.where(early & (F.col("_n") == 1)))]
+
+
+def _land(df, path):
+    df.repartition(2).write.mode("append").parquet(path)
 
 
 def _sorted(df):
@@ -31,8 +40,8 @@ def _sorted(df):
 def test_file_drop_validation_survives_restart(spark, tmp_path):
     landing, out, quarantine, ckpt = (str(tmp_path / p) for p in ("landing", "out", "quarantine", "ckpt"))
     drops = _drops(spark)
-    for day in (fixtures.RUN, DAY2):
-        _land(drops, FILE.date_column, day, landing)
+    for part in _arrivals(drops, FILE.date_column):
+        _land(part, landing)
         jobs.validate_file_drops(spark, landing, out, quarantine, ckpt).awaitTermination()
     jobs.validate_file_drops(spark, landing, out, quarantine, ckpt).awaitTermination()
     expected = conform.dedupe_by_key(conform.conform_file_channel(quality.unique_key_rows(drops, FILE)))
@@ -42,9 +51,9 @@ def test_file_drop_validation_survives_restart(spark, tmp_path):
 def test_running_region_revenue_equals_batch(spark, tmp_path):
     partials = str(tmp_path / "partials")
     orders, drops = _orders(spark), _drops(spark)
-    for day in (fixtures.RUN, DAY2):
-        _land(orders, DATABASE.date_column, day, str(tmp_path / "landing/mysql"))
-        _land(drops, FILE.date_column, day, str(tmp_path / "landing/csv"))
+    for some_orders, some_drops in zip(_arrivals(orders, DATABASE.date_column), _arrivals(drops, FILE.date_column), strict=True):
+        _land(some_orders, str(tmp_path / "landing/mysql"))
+        _land(some_drops, str(tmp_path / "landing/csv"))
         for ch in (DATABASE, FILE):
             jobs.region_revenue_partials(
                 spark, ch, str(tmp_path / f"landing/{ch.name}"), partials, str(tmp_path / f"ckpt/{ch.name}")
@@ -56,9 +65,9 @@ def test_running_region_revenue_equals_batch(spark, tmp_path):
 def test_live_gate_equals_batch(spark, tmp_path):
     partials = str(tmp_path / "partials")
     orders, drops = _orders(spark), _drops(spark)
-    for day in (fixtures.RUN, DAY2):
-        _land(orders, DATABASE.date_column, day, str(tmp_path / "landing/mysql"))
-        _land(drops, FILE.date_column, day, str(tmp_path / "landing/csv"))
+    for some_orders, some_drops in zip(_arrivals(orders, DATABASE.date_column), _arrivals(drops, FILE.date_column), strict=True):
+        _land(some_orders, str(tmp_path / "landing/mysql"))
+        _land(some_drops, str(tmp_path / "landing/csv"))
         for ch in (DATABASE, FILE):
             jobs.gate_partials(
                 spark, ch, str(tmp_path / f"landing/{ch.name}"), partials, str(tmp_path / f"ckpt/{ch.name}")
@@ -73,8 +82,8 @@ def test_live_gate_equals_batch(spark, tmp_path):
 def test_transaction_dedup_never_repeats_a_key(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
     drops = _drops(spark)
-    for day in (fixtures.RUN, DAY2):
-        _land(drops, FILE.date_column, day, landing)
+    for part in _arrivals(drops, FILE.date_column):
+        _land(part, landing)
         jobs.dedupe_transactions(spark, landing, out, ckpt).awaitTermination()
     rows = jobs.read_deduped_transactions(spark, out).collect()
     keys = [(r["drop_date"], r["txn_id"]) for r in rows]
