@@ -45,6 +45,22 @@ def test_near_duplicates_count_repeats(spark):
     assert len({r["class_id"] for r in found}) == 2
 
 
+def test_near_duplicates_around_a_common_passage_equal_brute_force(spark):
+    """Many texts share a long passage; only some pairs of them are similar enough."""
+    draw, passage = random.Random(4), [f"common{i}" for i in range(100)]
+    own = [[f"own{i // 2}x{j}" for j in range(draw.randint(18, 45))] for i in range(120)]
+    texts = [" ".join(passage + words + ["odd"] * (i % 2)) for i, words in enumerate(own)]
+    bags = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in (t.split(" ") for t in texts)]
+    root = list(range(len(bags)))
+    for a, x in enumerate(bags):
+        for b, y in enumerate(bags[:a]):
+            if len(x & y) >= 0.8 * len(x | y):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(documents(spark, texts)).collect()}
+    assert 10 < len(set(root)) < 115 and found == dict(enumerate(root))
+
+
 def test_contained_items_equal_brute_force(spark):
     items = spark.createDataFrame([(1, prose(10, 20)), (2, prose(11, 40)), (3, "too short"), (4, None)], "item_id long, text string")
     cut = " ".join(prose(11, 40).split(" ")[:20])
