@@ -7,7 +7,8 @@
 Stages: ``land``, ``validate``, ``transform``, ``aggregate``, ``load`` run one stage of a date; ``run`` runs
 them all (``--start-at`` resumes a stopped run); ``backfill`` runs a range of dates in one set-based job.
 Instead of a database and drop folder, ``--orders-archive`` and ``--drops-archive`` replay dates from
-Parquet archives of both channels. A failing quality gate exits with status 1 after writing the quarantine.
+Parquet archives of both channels. The warehouse tables' files lie under ``--warehouse``, by default the
+folder ``warehouse`` of the zones, so each day's run adds to what earlier applications loaded. A failing quality gate exits with status 1 after writing the quarantine.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--end", type=dt.date.fromisoformat, help="last date of a backfill, inclusive")
     p.add_argument("--zones", required=True, help="root folder of the stage zones")
     p.add_argument("--database", default=None, help="catalog database of the warehouse tables")
+    p.add_argument("--warehouse", help="folder of the warehouse tables (default: warehouse, under the zones)")
     p.add_argument("--max-reject-pct", type=float, default=5.0)
     p.add_argument("--start-at", choices=daily.STAGES, default=daily.STAGES[0])
     p.add_argument("--jdbc-url")
@@ -73,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"tallyhouse-{args.command}").getOrCreate()
-    cfg = BatchConfig(Zones(args.zones), Warehouse(database=args.database), args.max_reject_pct)
+    location = args.warehouse or f"{args.zones.rstrip('/')}/warehouse"
+    cfg = BatchConfig(Zones(args.zones), Warehouse(database=args.database, location=location), args.max_reject_pct)
     sources, archives = sources_for(spark, args)
     try:
         if args.command == "backfill":

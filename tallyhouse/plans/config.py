@@ -23,11 +23,19 @@ REGION_PRODUCT_TABLE = "region_product_daily"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The two warehouse tables, optionally inside a catalog database."""
+    """The two warehouse tables, optionally inside a catalog database.
+
+    With a ``location``, the tables' files lie in folders of that path, where
+    later applications find them whether or not the catalog outlives this one.
+    """
 
     database: str | None = None
     region: str = REGION_TABLE
     region_product: str = REGION_PRODUCT_TABLE
+    location: str | None = None
+
+    def folder(self, table: str) -> str | None:
+        return f"{self.location.rstrip('/')}/{table}" if self.location else None
 
     def qualified(self, table: str) -> str:
         return f"{self.database}.{table}" if self.database else table

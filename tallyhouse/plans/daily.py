@@ -314,8 +314,13 @@ def read_report(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date,
 
 
 def ensure_tables(spark: SparkSession, cfg: BatchConfig) -> None:
-    warehouse.ensure_partitioned_table(spark, cfg.warehouse.region_table, REGION_DAILY_SCHEMA)
-    warehouse.ensure_partitioned_table(spark, cfg.warehouse.region_product_table, REGION_PRODUCT_DAILY_SCHEMA)
+    house = cfg.warehouse
+    if house.database and not spark.catalog.databaseExists(house.database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {house.database}")
+    warehouse.ensure_partitioned_table(spark, house.region_table, REGION_DAILY_SCHEMA, location=house.folder(house.region))
+    warehouse.ensure_partitioned_table(
+        spark, house.region_product_table, REGION_PRODUCT_DAILY_SCHEMA, location=house.folder(house.region_product)
+    )
 
 
 def load_region(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -> None:

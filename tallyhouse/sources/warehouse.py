@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +24,15 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _holds_files(spark: SparkSession, location: str, schema: StructType) -> bool:
+    try:
+        return bool(spark.read.schema(schema).parquet(location).inputFiles())
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def ensure_partitioned_table(
     spark: SparkSession,
     name: str,
@@ -32,13 +42,19 @@ def ensure_partitioned_table(
 ) -> DataFrame:
     """Create the table if absent (an existing one and its rows are left alone).
 
+    A table created over a ``location`` that already holds partitions takes
+    them over, so a catalog that starts empty sees what earlier runs stored.
+
     Returns the table's columns: position from 1, Spark type name and whether
     the column is the partition column.
     """
+    known = spark.catalog.tableExists(name)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet PARTITIONED BY (`{partition_col}`){where}"
     )
+    if location and not known and _holds_files(spark, location, schema):
+        spark.catalog.recoverPartitions(name)
     return describe_columns(spark, name)
 
 
@@ -87,6 +103,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, days: S
     as a static overwrite with no rows would leave it. Rows are clustered by
     date first, so each partition is written by one task as one file: the
     rollups are small, and one file per date keeps later scans cheap.
+
+    An emptied partition is overwritten before it is dropped, because dropping
+    one from a table at a fixed location leaves its files behind.
     """
     cols = [f.name for f in spark.table(table).schema.fields]
     rows = df.select(*cols).where(F.col(PARTITION_COLUMN).isin(list(days))).repartition(PARTITION_COLUMN)
@@ -100,7 +119,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, days: S
         spark.conf.set(mode, before)
         spark.catalog.dropTempView(view)
     written = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
-    for day in sorted(set(days) - written):
+    stored = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in sorted((set(days) - written) & stored):
+        overwrite_partition(spark, rows.limit(0), table, day)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = '{day}')")
 
 
