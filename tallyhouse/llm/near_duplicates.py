@@ -11,7 +11,9 @@ Larger buckets that still hold several classes are mostly documents around a
 common passage. Their members are dealt anew by their rarest shingles: two
 documents of similarity 0.8 must share one of the rarest fifth of either. Each
 member outside the largest class of such a bucket then meets every member of
-another class that it can still be similar to, so no link is lost.
+another class that it can still be similar to, so no link inside a bucket is
+lost. Two documents of similarity 0.8 share no bucket at all in about one case
+in 14,000, and ever more rarely the closer they are.
 
 Equal texts are copies whatever their length. A null text is a class of its
 own. Texts of one to four words match only equal texts. Rows that repeat a
