@@ -20,16 +20,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 ASCII = re.IGNORECASE | re.ASCII
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""", ASCII)
 #: A run that a longer minimum rejects holds no shorter one that it would accept, so the length is part of the pattern.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: A private key up to its END line. Without one, up to the last base64 that follows: runs that are no plain word, and lines of nothing else.
+PRIVATE_KEY = re.compile(
+    r"""
+    -----BEGIN\ [A-Z ]*PRIVATE\ KEY-----
+    (?: [^-]*+ (?:-(?!----)[^-]*+)*+ -----END\ [A-Z ]*PRIVATE\ KEY-----
+      | (?: (?:\\+[nrt]|[\s"'`,>\#*|])*+
+            (?: (?:Proc-Type|DEK-Info):\ [A-Z0-9,-]++
+              | (?!(?:[A-Za-z][a-z]*+|[A-Z]++)(?![A-Za-z0-9+/=]))[A-Za-z0-9+/=]++
+              | [A-Za-z0-9+/=]++(?=["'`]?[^\S\n]*(?:\\+[nr]|\n|\Z))
+            )
+        )*+
+    )
+    """,
+    re.VERBOSE,
+)
 #: Further credential forms, by kind: a text that the pattern needs, and the pattern.
 MORE = {
-    "private_key": ("PRIVATE KEY-----", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")),
+    "private_key": ("PRIVATE KEY-----", PRIVATE_KEY),
     "bearer": ("earer ", re.compile(r"\b[Bb]earer [A-Za-z0-9._~+/-]{20,}=*")),
     "jwt": ("eyJ", re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
     "url_login": ("://", re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{3,100}@")),

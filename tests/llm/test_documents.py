@@ -100,6 +100,19 @@ def test_secrets_are_found_once_per_blob_and_masked(spark, tmp_path):
     assert clean[0] == "é [secret]' end" and clean[2] == "[secret] and [secret]" and clean[4] is None
 
 
+# Random characters in the form of private keys, made up for the tests.
+def test_private_keys_are_masked_whole(spark, tmp_path):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 21)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n"
+    keys = [between.join([begin, *lines, *last]) for between in ("\n", "\r\n", r"\n", " ") for last in ([end], [])]
+    keys += ["\n".join([begin, headers, *lines, *last]) for last in ([end], [])] + [begin]
+    docs = documents(spark, [f"before {key} after it" for key in keys] + ["\n".join([begin, *lines, keys[0], "after it"])])
+    clean = [r["text"] for r in secrets.redact(docs, str(tmp_path / "ledger")).orderBy("doc_id").collect()]
+    assert clean == ["before [secret] after it"] * len(keys) + ["[secret]\n[secret]\nafter it"]
+
+
 # Mild insults and their disguised spellings, made up for the tests.
 def test_toxicity_sees_through_disguises(spark):
     texts = [prose(i) + (" idiot " if i % 4 == 0 else " friend ") + prose(i + 1000) for i in range(240)]
