@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RULES_VERSION = "3"
+RULES_VERSION = "4"
 ASCII = re.IGNORECASE | re.ASCII
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""", ASCII)
@@ -47,7 +47,7 @@ MORE = {
     "private_key": ("PRIVATE KEY-----", PRIVATE_KEY),
     "bearer": ("earer ", re.compile(r"\b[Bb]earer [A-Za-z0-9._~+/-]{20,}=*")),
     "jwt": ("eyJ", re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
-    "url_login": ("://", re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{3,100}@")),
+    "url_login": ("://", re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/:@]{3,}@")),
 }
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, *MORE)

@@ -113,6 +113,12 @@ def test_private_keys_are_masked_whole(spark, tmp_path):
     assert clean == ["before [secret] after it"] * len(keys) + ["[secret]\n[secret]\nafter it"]
 
 
+# Logins made up for the tests.
+def test_long_logins_in_urls_are_masked(spark, tmp_path):
+    docs = documents(spark, [f"see https://{'u' * n}:{'p' * n}@example.org/x" for n in (3, 200, 5000)])
+    assert {r["text"] for r in secrets.redact(docs, str(tmp_path / "ledger")).collect()} == {"see [secret]example.org/x"}
+
+
 # Mild insults and their disguised spellings, made up for the tests.
 def test_toxicity_sees_through_disguises(spark):
     texts = [prose(i) + (" idiot " if i % 4 == 0 else " friend ") + prose(i + 1000) for i in range(240)]
