@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 SEPARATORS = " .-_*~"
-SUSPECT = re.compile(r"[0134578@$!|+€9]|([^\W\d_])\1\1|[^\W\d_][.\-_*~][^\W\d_]")
+#: What the lattice can read in more than one way: look-alikes, repeated letters of either case, separators between letters.
+SUSPECT = re.compile(r"[0134578@$!|+€9]|([^\W\d_])\1|[^\W\d_][.\-_*~]+[^\W\d_]", re.IGNORECASE)
 HAS_LETTER = re.compile(r"[^\W\d_]")
-SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 
 LM_ORDER = 4
 CONTEXTS = LETTERS ** (LM_ORDER - 2)
@@ -78,8 +80,9 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(likely).astype(np.float32)
 
 
+@lru_cache(100_000)
 def _readings(run: str) -> list[tuple[tuple[int, ...], float]]:
-    """What a run of one repeated character can stand for, with the cost of each reading."""
+    """What a run of one repeated character can stand for, with the cost of each reading. Runs of three and more read alike."""
     char, length = run[0], len(run)
     if char in LOOKALIKES:
         letters = [ord(x) - 96 for x in LOOKALIKES[char]]
@@ -96,23 +99,23 @@ def _readings(run: str) -> list[tuple[tuple[int, ...], float]]:
 RUNS = re.compile(r"(.)\1*", re.DOTALL)
 
 
-def decode(piece: str, model: np.ndarray) -> str:
+def decode(piece: str, model: np.ndarray | memoryview) -> str:
     """The likeliest plain reading of a possibly disguised piece of text."""
     best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     for run in RUNS.finditer(piece.lower()):
         after: dict[int, tuple[float, tuple | None]] = {}
-        for letters, cost in _readings(run[0]):
+        for letters, cost in _readings(run[0][:3]):
             for context, (score, path) in best.items():
                 score += cost
                 for x in letters:
                     if x or context % LETTERS:
-                        score += float(model[context, x])
+                        score += model[context, x]
                         context = context % CONTEXTS * LETTERS + x
                         path = (x, path)
                 if context not in after or score > after[context][0]:
                     after[context] = (score, path)
         best = after
-    path = max(best.items(), key=lambda x: (x[1][0] + float(model[x[0], 0]) * (x[0] % LETTERS > 0), -x[0]))[1][1]
+    path = max(best.items(), key=lambda x: (x[1][0] + model[x[0], 0] * (x[0] % LETTERS > 0), -x[0]))[1][1]
     out = []
     while path:
         out.append(path[0])
@@ -124,7 +127,7 @@ class Restorer:
     """Restores whole texts, remembering the pieces it has decoded."""
 
     def __init__(self, model: np.ndarray):
-        self.model = model
+        self.model = memoryview(model)
         self.known: dict[str, str] = {}
 
     def piece(self, piece: str) -> str:
@@ -136,7 +139,7 @@ class Restorer:
 
     def __call__(self, text: str) -> str:
         """The text with each piece that may be disguised replaced by its plain reading."""
-        text = SPACED.sub(lambda m: self.piece(m[0]), text)
+        text = SPACED.sub(lambda m: self.piece(m[0]), " ".join(text.split()))
         pieces = text.split(" ")
         changed = {x: self.piece(x) for x in set(pieces) if SUSPECT.search(x) and HAS_LETTER.search(x)}
         return " ".join([changed.get(x, x) for x in pieces]) if changed else text

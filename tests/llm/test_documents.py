@@ -129,6 +129,16 @@ def test_toxicity_sees_through_disguises(spark):
     assert min(scores[:3]) > 0.5 > max(scores[3:]) and all(0 <= x <= 1 for x in scores)
 
 
+# A mild insult in disguised spellings, made up for the test.
+def test_toxicity_sees_through_slight_disguises(spark):
+    texts = [prose(i) + (" idiot git " if i % 4 == 0 else " friend ") + prose(i + 1000) for i in range(240)]
+    docs, labels = documents(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
+    tried = [f"you {x} there" for x in ("iidiot", "idiott", "idIiIot", "i  d  i  o  t", "i\td\ti\to\tt", "i\nd\n\ni\r\no\nt", "i--d--i--o--t")]
+    model = toxicity.fit(docs, labels, F.lit(True))
+    assert all(r["score"] > 0.5 for r in toxicity.score(documents(spark, tried), model).collect())
+    assert toxicity.Restorer(model.characters)("you g i t there") == "you git there"
+
+
 def test_languages_of_held_out_texts(spark):
     common = {
         "en": "the and with this that from have which there would", "de": "der und nicht eine auch sich werden über durch schon",
