@@ -11,6 +11,9 @@ Components are scaled and rounded down to whole numbers first, so scores are
 exact integers. Vectors that are null, hold a null or non-finite component, or
 have another length than most take no part. A query never meets rows with its
 own id. Ties go to the smaller id.
+
+Repeated rows count once: a match takes one rank for each different score that
+the rows of its id reach.
 """
 
 from __future__ import annotations
@@ -75,19 +78,20 @@ def _bounds(rows: DataFrame, pivots: np.ndarray, k: int) -> Cells:
     """What each cell of queries needs of each cell of candidates, from one summary row per cell."""
     n = len(pivots)
     queries = rows.where("is_query").groupBy("cell").agg(F.max("distance").alias("radius")).collect()
-    near = rows.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))).where(F.col("rank") <= k + 1)
+    nearest = rows.groupBy("cell", "id").agg(F.min("distance").alias("distance"))
+    near = nearest.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))).where(F.col("rank") <= k + 1)
     radius = np.full(n, -np.inf)
     for r in queries:
         radius[r["cell"]] = r["radius"]
     size, inner = np.sqrt((pivots**2).sum(1)), pivots @ pivots.T
     reach = size + radius
-    sure: list[list[float]] = [[] for _ in range(n)]
+    sure: list[dict[int, float]] = [{} for _ in range(n)]
     spread = np.maximum(radius, 0)
-    for r in near.select("cell", "distance").collect():
+    for r in near.select("cell", "id", "distance").collect():
         low = inner[:, r["cell"]] - spread * size[r["cell"]] - (size + spread) * r["distance"]
         for i in range(n):
-            sure[i].append(low[i])
-    threshold = np.array([sorted(x, reverse=True)[k] if len(x) > k else -np.inf for x in sure])
+            sure[i][r["id"]] = max(low[i], sure[i].get(r["id"], -np.inf))
+    threshold = np.array([sorted(x.values(), reverse=True)[k] if len(x) > k else -np.inf for x in sure])
     with np.errstate(invalid="ignore", divide="ignore"):
         needed = (threshold[:, None] - inner - radius[:, None] * size) / reach[:, None] - SAFE
     needed[reach == 0] = -np.inf
@@ -132,21 +136,25 @@ def _best(k: int):
                 order = np.argsort(others, kind="stable")
                 q, v = np.frombuffer(q).reshape(len(ids), -1), np.frombuffer(v).reshape(len(others), -1)[order]
                 others = others[order]
+                deep = k * int(np.unique(others, return_counts=True)[1].max())
                 for start in range(0, len(ids), 256):
                     own = ids[start : start + 256]
                     scores = q[start : start + 256] @ v.T
                     scores[own[:, None] == others[None, :]] = -np.inf
-                    if scores.shape[1] > k:
-                        least = np.partition(scores, -k, axis=1)[:, -k]
+                    if scores.shape[1] > deep:
+                        least = np.partition(scores, -deep, axis=1)[:, -deep]
                         row, at = np.nonzero(scores >= least[:, None])
                     else:
                         row, at = np.nonzero(scores > -np.inf)
                     found = scores[row, at]
                     best = np.lexsort((at, -found, row))
-                    row, at, found = row[best], at[best], found[best]
+                    row, match, found = row[best], others[at[best]], found[best]
+                    new = np.ones(len(row), bool)
+                    new[1:] = (row[1:] != row[:-1]) | (match[1:] != match[:-1]) | (found[1:] != found[:-1])
+                    row, match, found = row[new], match[new], found[new]
                     rank = np.arange(len(row)) - np.searchsorted(row, row)
                     keep = (rank < k) & (found > -np.inf)
-                    columns = [own[row[keep]], others[at[keep]], found[keep].astype(np.int64)]
+                    columns = [own[row[keep]], match[keep], found[keep].astype(np.int64)]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "match_id", "score"])
 
     return solve

@@ -62,3 +62,17 @@ def test_top_matches_equal_brute_force(spark):
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert found == want
     assert knn.top_matches(table.limit(0), F.lit(True), k=3).isEmpty()
+
+
+def test_repeated_vectors_take_one_rank(spark):
+    draw = np.random.default_rng(2)
+    vectors = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(300)]
+    vectors += [(i, [3 * x for x in v]) for i, v in vectors[1::9]]
+    rows = [r for i, r in enumerate(vectors) for _ in range(30 if i % 5 < 2 else 1)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>").repartition(3)
+    found = sorted(tuple(r) for r in knn.top_matches(table, F.col("id") % 20 == 0, k=7).collect())
+    whole, want = [(i, np.floor(64 * np.array(v))) for i, v in vectors], []
+    for q in range(0, 300, 20):
+        best = sorted({(-int(own @ v), i) for j, own in whole if j == q for i, v in whole if i != q})[:7]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert found == want
