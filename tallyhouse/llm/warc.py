@@ -14,8 +14,8 @@ the parts' first keys travel with the job, so lookups need little memory.
 
 Files are written under the names that the committed task reports, so a lost
 or repeated task leaves files that nothing refers to. A null html has an empty
-payload, a null url an empty key. Rows whose key repeats are separate captures
-and are read back in the order of their places.
+payload, a null url an empty key. The payload's digest is part of the index
+key, so different captures of one page and URL are each read back.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.store import saved
@@ -38,7 +38,7 @@ from tallyhouse.llm.store import saved
 SMALLEST_SHARED = 100
 SLICES = 64
 BLOCK_LINES = 1000
-ENTRY = "key string, page long, file string, at long, size long"
+ENTRY = "key string, page long, digest string, file string, at long, size long"
 PART = "first string, file string, directory_at long, directory_size long"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -84,14 +84,18 @@ def parse_record(raw: bytes) -> tuple[dict[str, str], bytes]:
     return fields, body[: int(fields["Content-Length"])]
 
 
+def payload_digest() -> Column:
+    """The SHA-256 digest of a page's ``html``."""
+    return F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256)
+
+
 def with_first_copies(pages: DataFrame) -> DataFrame:
     """Pages with ``digest`` and ``refers_to``: the smallest page of equal payloads, null for that page itself.
 
     Copies are counted in slices, so that a payload which fills much of the
     corpus is spread over tasks both times.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    hashed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
+    hashed = pages.select("page_id", "url", "html", payload_digest().alias("digest"))
     hashed = hashed.withColumn("slice", F.pmod(F.xxhash64("page_id"), F.lit(SLICES)).cast("int"))
     shared = hashed.where(F.octet_length(F.coalesce("html", F.lit(""))) >= SMALLEST_SHARED)
     sliced = shared.groupBy("digest", "slice").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
@@ -115,12 +119,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 for page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     packed = record(page, url or "", (html or "").encode(), digest, refers_to)
                     out.write(packed)
-                    places.append((url_key(url or ""), page, name, at, len(packed)))
+                    places.append((url_key(url or ""), page, digest, name, at, len(packed)))
                     at += len(packed)
-                columns = zip(*places, strict=True) if places else [[]] * 5
+                columns = zip(*places, strict=True) if places else [[]] * 6
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)],
-                    ["key", "page", "file", "at", "size"],
+                    [pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)],
+                    ["key", "page", "digest", "file", "at", "size"],
                 )
 
     return saved(with_first_copies(pages).mapInArrow(write, ENTRY), "places")
@@ -160,9 +164,9 @@ def write_index(places: DataFrame, folder: str) -> list[tuple[str, str, int, int
 
 
 def _by_line(captures: DataFrame) -> DataFrame:
-    """Captures sorted by ``line``, the index key made of ``key`` and ``page_id``."""
-    page = F.lpad(F.coalesce("page_id", F.lit(-1)).cast("string"), 20, "0")
-    lined = captures.withColumn("line", F.concat_ws(" ", "key", page))
+    """Captures sorted by ``line``, the index key made of ``key``, ``page_id`` and ``digest``."""
+    page = F.coalesce(F.lpad(F.col("page_id").cast("string"), 20, "0"), F.lit("-"))
+    lined = captures.withColumn("line", F.concat_ws(" ", "key", page, "digest"))
     return lined.repartitionByRange("line").sortWithinPartitions("line")
 
 
@@ -201,7 +205,7 @@ class CaptureIndex:
 
 
 def read_pages(wanted: DataFrame, folder: str, parts: list[tuple[str, str, int, int]]) -> DataFrame:
-    """The records of the pages in ``wanted`` (``page_id``, ``url``), found through the index.
+    """The records of the captures in ``wanted`` (``page_id``, ``url``, ``html``), found through the index.
 
     The digest of a response is worked out from the payload read.
     """
@@ -223,7 +227,7 @@ def read_pages(wanted: DataFrame, folder: str, parts: list[tuple[str, str, int,
             names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names)
 
-    lined = _by_line(wanted.select("page_id", key(F.coalesce("url", F.lit(""))).alias("key")))
+    lined = _by_line(wanted.select("page_id", key(F.coalesce("url", F.lit(""))).alias("key"), payload_digest().alias("digest")))
     return lined.select("page_id", "line").mapInArrow(read, RECORD)
 
 

@@ -28,6 +28,16 @@ def test_archive_returns_every_page(spark, tmp_path):
     assert warc.archive_and_read(pages.limit(0), str(tmp_path / "none")).isEmpty()
 
 
+def test_captures_that_share_page_and_url_are_read_apart(spark, tmp_path):
+    rows = [(page, url, f"{html} of {page}") for page in (None, -1, 0, 5) for url in (None, "http://a.net/x y") for html in ("first", "second", "third")]
+    rows += [(page, "http://a.net/", "shared " * 50) for page in (None, -1, -2, 5, 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.archive_and_read(pages, str(tmp_path / "warc")).collect()
+    kept = [(r["page_id"], r["payload_digest"], r["refers_to"]) for r in found]
+    want = [(page, hashlib.sha256(html.encode()).hexdigest(), -2 if html[:6] == "shared" and page in (-1, 5) else None) for page, _, html in rows]
+    assert sorted(kept, key=str) == sorted(want, key=str)
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = {
         "http://WWW.a.net/x?q": ("www.a.net", "/x", "net/", "block"), "http://example.net/en/1#y": ("example.net", "/en/1", "example.net/en/", "allow"),
