@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, decontamination, knn, language, near_duplicates, quality, secrets, toxicity, url_filter, warc
+from tallyhouse.llm import (
+    bpe,
+    decontamination,
+    knn,
+    language,
+    near_duplicates,
+    periodic_runs,
+    quality,
+    secrets,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 from tallyhouse.plans.config import new_run_folder
 
 
@@ -114,3 +127,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, table(spark, folder, "labels"), ~held_out)
     scored = quality.score(docs.select("doc_id", "text", "source", "lang", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest id among those it is linked to."""
+    found = simhash.similar_documents(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Per document how many passages repeat back to back, the longest of them, and digests of all and of the collapsed text."""
+    found = periodic_runs.collapse_repetition(docs.select("doc_id", "text"))
+    ranked = F.transform("runs", lambda x: F.struct(x["length"], -x["start"], -x["period"], x.alias("run")))
+    longest = F.array_max(ranked)["run"]
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"), F.array_join(lines, "").alias("lines"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        *[F.col(f"run.{x}").alias(x) for x in ("start", "length", "period")],
+        F.floor(1000 * F.col("run.length") / F.col("run.period")).alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
