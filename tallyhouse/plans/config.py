@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.channels import DATABASE, FILE
 from tallyhouse.schemas import FILE_DROP_COLUMNS, FILE_DROP_SCHEMA, ORDER_SOURCE_COLUMNS
-from tallyhouse.sources.text_files import read_header_csv
+from tallyhouse.sources.text_files import read_delivered_csv
 from tallyhouse.sources.zones import Zones
 
 DEFAULT_MAX_REJECT_PCT = 5.0
@@ -71,7 +71,7 @@ def csv_drop_source(path_for_day: Callable[[dt.date], str]) -> Callable[[SparkSe
 
     def read(spark: SparkSession, day: dt.date) -> DataFrame:
         try:
-            return read_header_csv(spark, path_for_day(day), FILE_DROP_COLUMNS)
+            return read_delivered_csv(spark, path_for_day(day), FILE_DROP_COLUMNS)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise

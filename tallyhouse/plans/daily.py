@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import CHANNELS, DATABASE, FILE, Channel
-from tallyhouse.operators import conform, quality, rollups
+from tallyhouse.operators import conform, intake, quality, rollups
 from tallyhouse.plans.config import BatchConfig, Sources
 from tallyhouse.schemas import (
     FILE_DROP_COLUMNS,
@@ -67,6 +67,32 @@ def require_passed_gate(spark: SparkSession, cfg: BatchConfig, run_date: str | d
         raise QualityGateFailed(iso(run_date), gate["reject_pct"], cfg.max_reject_pct)
 
 
+# ---------------------------------------------------------------- run log
+
+LOGGED_STAGES = tuple(intake.STAGE_METRICS)
+
+
+def _report(spark: SparkSession, cfg: BatchConfig, day: str, stage: str, figures: list[tuple[str | None, str, float]]) -> None:
+    """Logs a stage's figures (channel, metric, value) and keeps them in the date's run log.
+
+    Figures of earlier stages stay; those that an earlier run left for this
+    stage or later ones go.
+    """
+    log.info("%s %s: %s", stage, day, ", ".join(f"{f'{c} ' if c else ''}{m} {v:g}" for c, m, v in figures))
+    new = [(stage, channel, metric, float(value)) for channel, metric, value in figures]
+    replaced = {metric for _, _, metric, _ in new}
+    position = LOGGED_STAGES.index
+    before = [] if stage == LOGGED_STAGES[0] else [tuple(r) for r in read_run_log(spark, cfg, day).drop(quality.RUN_DATE).collect()]
+    kept = [r for r in before if position(r[0]) < position(stage) or r[0] == stage and r[2] not in replaced]
+    stages.write_stage(spark.createDataFrame(kept + new, intake.FIGURES).coalesce(1), cfg.zones.run_log(day))
+
+
+def read_run_log(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -> DataFrame:
+    """What the stages of the date's latest run reported, one figure per row."""
+    figures = stages.read_stage(spark, cfg.zones.run_log(run_date))
+    return figures.select(F.lit(_day(run_date)).alias(quality.RUN_DATE), "*")
+
+
 # ---------------------------------------------------------------- land
 
 
@@ -140,24 +166,28 @@ def validate_batch(
     }
     classified: dict[str, DataFrame] = {}
     total = rejected = 0
+    figures: list[tuple[str | None, str, float]] = []
     for ch in CHANNELS:
         path = cfg.zones.classified(ch.name, day)
         counts = Observation(f"classified_{ch.name}_{uuid.uuid4().hex[:8]}")
         rows = quality.classify(raw[ch.name], ch).observe(
             counts,
             F.expr(f"coalesce(sum({quality.COPIES}), 0)").alias("total"),
+            F.expr(f"count_if({quality.STATUS} = 'valid')").alias("valid"),
             F.expr(f"count_if({quality.STATUS} <> 'valid')").alias("rejected"),
         )
         stages.write_stage(rows, path)
         total += int(counts.get["total"])
         rejected += int(counts.get["rejected"])
+        figures += [(ch.name, metric, counts.get[metric.removesuffix("_rows")]) for metric in intake.VALIDATED]
         classified[ch.name] = stages.read_stage(spark, path)
         quarantine = quality.quarantine_rows(classified[ch.name], ch).drop(ch.date_column)
         text_files.write_header_csv(quarantine, cfg.zones.rejected(ch.name, day))
     summary = quality.validation_summary([quality.channel_summary(classified[ch.name], ch) for ch in CHANNELS])
     pct = 100.0 * rejected / total if total else 0.0
     result = Validation(day, classified, summary, total, rejected, pct, pct <= cfg.max_reject_pct)
-    log.info("validate %s: %d rows, %d rejected (%.2f%%), gate %s", day, total, rejected, pct, "passed" if result.passed else "failed")
+    _report(spark, cfg, day, "validate", [*figures, *zip([None] * 3, intake.STAGE_METRICS["validate"], (total, rejected, pct), strict=True)])
+    log.info("gate %s: %s", day, "passed" if result.passed else "failed")
     if result.passed or not cfg.enforce_gate:
         for ch in CHANNELS:
             stages.write_stage(quality.valid_rows(classified[ch.name], ch), cfg.zones.validated(ch.name, day))
@@ -213,7 +243,7 @@ def transform_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.da
     stages.write_stage(fact.drop(quality.RUN_DATE), path)
     before = sum(int(o.get["rows"]) for o in seen.values())
     after, negatives = int(kept.get["rows"]), int(kept.get["negatives"])
-    log.info("transform %s: %d valid rows before de-duplication, %d after, %d negative quantities fixed", day, before, after, negatives)
+    _report(spark, cfg, day, "transform", [(None, "rows_before", before), (None, "rows_after", after), (None, "negatives_fixed", negatives)])
     staged = stages.read_stage(spark, path, SALES_FACT_COLUMNS)
     dated = staged.withColumn(quality.RUN_DATE, F.lit(_day(day)))
     return Transform(day, staged, conform.transform_summary(orders, drops, dated), before, after, negatives)
@@ -263,12 +293,8 @@ def aggregate_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.da
     # table columns; the coarser rollups are re-aggregated from it.
     fine_path = cfg.zones.aggregated("by_region_product", day)
     stages.write_stage(_with_exact(fine_rows), fine_path)
-    log.info(
-        "aggregate %s: %d transactions, total revenue %.2f",
-        day,
-        int(totals_seen.get["transactions"]),
-        float(totals_seen.get["revenue"]),
-    )
+    totals = [(None, f"total_{name}", totals_seen.get[name]) for name in ("transactions", "revenue")]
+    _report(spark, cfg, day, "aggregate", totals)
     fine = stages.read_stage(spark, fine_path).withColumn(quality.RUN_DATE, F.lit(_day(day)))
     staged = {"by_region_product": fine.select(*[f.name for f in ROLLUP_SCHEMAS["by_region_product"].fields])}
     derived = {
@@ -328,6 +354,7 @@ def load_region(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date)
     ensure_tables(spark, cfg)
     rows = stages.read_stage(spark, cfg.zones.aggregated("by_region", day))
     warehouse.overwrite_partition(spark, rows, cfg.warehouse.region_table, day)
+    _report(spark, cfg, day, "load", [(None, "region_daily_rows", rows.count())])
 
 
 def load_region_product(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -> None:
@@ -335,6 +362,7 @@ def load_region_product(spark: SparkSession, cfg: BatchConfig, run_date: str | d
     ensure_tables(spark, cfg)
     rows = stages.read_stage(spark, cfg.zones.aggregated("by_region_product", day))
     warehouse.overwrite_partition(spark, rows, cfg.warehouse.region_product_table, day)
+    _report(spark, cfg, day, "load", [(None, "region_product_daily_rows", rows.count())])
 
 
 def load_summary(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -> DataFrame:
@@ -351,9 +379,7 @@ def load_batch(spark: SparkSession, cfg: BatchConfig, run_date: str | dt.date) -
     """Create both tables if absent and replace the date's partition of each; returns the load summary."""
     load_region(spark, cfg, run_date)
     load_region_product(spark, cfg, run_date)
-    summary = load_summary(spark, cfg, run_date)
-    log.info("load %s: %s", iso(run_date), ", ".join(f"{r['table_name']} {r['rows']} rows" for r in summary.collect()))
-    return summary
+    return load_summary(spark, cfg, run_date)
 
 
 # ---------------------------------------------------------------- whole run

@@ -18,7 +18,7 @@ from tallyhouse.channels import DATABASE, FILE
 from tallyhouse.functions.dates import parse_iso_date, parse_mixed_date
 from tallyhouse.functions.numbers import lenient_decimal, lenient_int, repair_negative
 from tallyhouse.functions.text import is_null_sentinel
-from tallyhouse.operators import conform, quality, rollups
+from tallyhouse.operators import conform, customers, intake, quality, rollups
 from tallyhouse.operators import warehouse as wh
 from tallyhouse.plans.tables import TableFolder, fresh_run
 from tallyhouse.schemas import FILE_DROP_COLUMNS
@@ -282,9 +282,46 @@ def approx_revenue_quantiles_by_product(spark: SparkSession, tables_dir: str) ->
     return rollups.approx_revenue_quantiles_by_product(sales_fact(spark, tables_dir))
 
 
+# ------------------------------------------------------------ customers
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each month's new customers that buys again in each later month."""
+    return customers.customer_retention_cohorts(sales_fact(spark, tables_dir))
+
+
+def revenue_by_customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per customer segment and how much of it hangs on the segment's largest customer."""
+    return customers.revenue_by_customer_segment(sales_fact(spark, tables_dir), _tables(spark, tables_dir).profiles)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, and how much more often than chance."""
+    return customers.products_bought_together(sales_fact(spark, tables_dir))
+
+
+# ------------------------------------------------------------ intake
+
+
+def sales_never_loaded(spark: SparkSession, tables_dir: str, max_reject_pct: float = 5.0) -> DataFrame:
+    """Sales that arrived but that no passing run loaded, with the reason and the revenue at stake."""
+    t = _tables(spark, tables_dir)
+    return intake.sales_never_loaded(t.orders, t.drops, max_reject_pct)
+
+
+def run_log(spark: SparkSession, tables_dir: str, max_reject_pct: float = 5.0) -> DataFrame:
+    """What every stage of every date's daily run reports."""
+    return intake.run_log(_summary(_tables(spark, tables_dir)), sales_fact(spark, tables_dir), max_reject_pct)
+
+
 # ------------------------------------------------------------ warehouse
 
 
+def monthly_sales_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue by region and product with subtotals, beside the month before."""
+    return wh.monthly_sales_statement(_tables(spark, tables_dir).region_product_daily)
+
+
 def _warehouse(spark: SparkSession, tables_dir: str):
     tables, cfg = fresh_run(spark, tables_dir)
     return tables, cfg, spark.table(cfg.warehouse.region_table), spark.table(cfg.warehouse.region_product_table)

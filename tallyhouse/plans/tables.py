@@ -24,6 +24,7 @@ ORDER_EXTRACT = "order_extract"
 FILE_DROP = "file_drop"
 REGION_DAILY = "region_daily"
 REGION_PRODUCT_DAILY = "region_product_daily"
+CUSTOMER_PROFILE = "customer_profile"
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,10 @@ class TableFolder:
     def region_product_daily(self) -> DataFrame:
         return self.read(REGION_PRODUCT_DAILY)
 
+    @property
+    def profiles(self) -> DataFrame:
+        return self.read(CUSTOMER_PROFILE)
+
     def sources(self) -> Sources:
         return archived_sources(self.orders, self.drops)
 

@@ -34,6 +34,9 @@ class Zones:
     def gate(self, run_date: str | dt.date) -> str:
         return self._dated("gate", run_date)
 
+    def run_log(self, run_date: str | dt.date) -> str:
+        return self._dated("run_log", run_date)
+
     def validated(self, channel: str, run_date: str | dt.date) -> str:
         return self._dated("validated", run_date, channel)
 

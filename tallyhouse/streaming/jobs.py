@@ -6,7 +6,8 @@ Validation needs a whole date (a key is a duplicate only among that date's
 rows), so every job keeps the rows that arrived, by date and micro-batch, and
 works out the dates that a batch touches from all their rows so far.
 
-Results are written by date with a dynamic partition overwrite. A batch that
+Results are written by date with a dynamic partition overwrite; a date whose
+last result was undone by a later row is emptied. A batch that
 is replayed after a failure replaces its own part of the kept rows and then
 the same dates, so nothing is lost or counted twice. Kept rows lie beside the
 checkpoint and can be expired by date once no more files can come for it.
@@ -14,9 +15,10 @@ checkpoint and can be expired by date once no more files can come for it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
@@ -52,6 +54,10 @@ GATE_PARTIAL_SCHEMA = StructType(
 )
 
 
+#: Every batch works out its dates anew from all their rows, so it takes many files at once.
+FILES_PER_BATCH = 1000
+
+
 def _create_folder(spark: SparkSession, path: str, schema: StructType) -> None:
     """Make sure ``path`` exists as an (empty) Parquet dataset so readers never miss it."""
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
@@ -61,7 +67,7 @@ def archive_schema(channel: Channel) -> StructType:
     return StructType(list((ORDER_ARCHIVE_SCHEMA if channel is DATABASE else FILE_ARCHIVE_SCHEMA).fields))
 
 
-def channel_stream(spark: SparkSession, channel: Channel, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def channel_stream(spark: SparkSession, channel: Channel, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the channel's rows (source columns and date) from Parquet files landing in ``landing_dir``."""
     return (
         spark.readStream.schema(archive_schema(channel))
@@ -70,19 +76,25 @@ def channel_stream(spark: SparkSession, channel: Channel, landing_dir: str, file
     )
 
 
-def _overwrite_dates(df: DataFrame, path: str, date_column: str) -> None:
+def _overwrite_dates(df: DataFrame, path: str, date_column: str, dates: list[dt.date]) -> None:
+    """Replaces what ``path`` holds of ``dates`` by the rows of ``df``; a date without rows is emptied."""
+    counts = Observation()
+    per_date = [F.count_if(F.col(date_column) == F.lit(day)).alias(day.isoformat()) for day in dates]
     (
-        df.write.mode("overwrite")
+        df.observe(counts, *per_date)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
         .parquet(path)
     )
+    for day in (day for day in dates if not counts.get[day.isoformat()]):
+        df.drop(date_column).limit(0).write.mode("overwrite").parquet(f"{path}/{date_column}={day.isoformat()}")
 
 
 def _run(
     channel: Channel,
     landing: DataFrame,
-    process: Callable[[DataFrame], None],
+    process: Callable[[DataFrame, list[dt.date]], None],
     checkpoint_dir: str,
     available_now: bool,
 ) -> StreamingQuery:
@@ -95,9 +107,9 @@ def _run(
         rows = batch.withColumn(part, F.lit(batch_id))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(channel.date_column, part).parquet(arrived_dir)
         arrived = spark.read.schema(archive_schema(channel).add(part, LongType())).parquet(arrived_dir)
-        dates = [r[0] for r in arrived.where(F.col(part) == batch_id).select(channel.date_column).distinct().collect()]
+        dates = [r[0] for r in arrived.where(F.col(part) == batch_id).select(channel.date_column).distinct().collect() if r[0]]
         if dates:
-            process(arrived.where(F.col(channel.date_column).isin(dates)).drop(part))
+            process(arrived.where(F.col(channel.date_column).isin(dates)).drop(part), dates)
 
     writer = landing.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -113,7 +125,7 @@ def validate_file_drops(
     output_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate and conform file drops as they land.
@@ -124,13 +136,13 @@ def validate_file_drops(
     the last committed batch.
     """
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, dates: list[dt.date]) -> None:
         classified = quality.classify(batch, FILE).persist()
         try:
-            _overwrite_dates(quality.quarantine_rows(classified, FILE), quarantine_dir, FILE.date_column)
+            _overwrite_dates(quality.quarantine_rows(classified, FILE), quarantine_dir, FILE.date_column, dates)
             valid = quality.valid_rows(classified, FILE)
             conformed = conform.dedupe_by_key(conform.conform_file_channel(valid))
-            _overwrite_dates(conformed, output_dir, quality.RUN_DATE)
+            _overwrite_dates(conformed, output_dir, quality.RUN_DATE, dates)
         finally:
             classified.unpersist()
 
@@ -151,7 +163,7 @@ def region_revenue_partials(
     landing_dir: str,
     partials_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep one channel's exact region rollup per run date up to date as its files land.
@@ -162,13 +174,13 @@ def region_revenue_partials(
 
     _create_folder(spark, f"{partials_dir}/{channel.name}", REGION_PARTIAL_SCHEMA)
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, dates: list[dt.date]) -> None:
         valid = quality.unique_key_rows(batch, channel)
         if channel is DATABASE:
             fact = conform.conform_db_channel(valid)
         else:
             fact = conform.dedupe_by_key(conform.conform_file_channel(valid))
-        _overwrite_dates(rollups.rollup_by(fact, ("region",)), f"{partials_dir}/{channel.name}", quality.RUN_DATE)
+        _overwrite_dates(rollups.rollup_by(fact, ("region",)), f"{partials_dir}/{channel.name}", quality.RUN_DATE, dates)
 
     return _run(channel, channel_stream(spark, channel, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 
@@ -187,7 +199,7 @@ def dedupe_transactions(
     landing_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep one row per (drop_date, txn_id) of the file stream; rows with a NULL id are left out.
@@ -196,9 +208,9 @@ def dedupe_transactions(
     """
     _create_folder(spark, output_dir, FILE_ARCHIVE_SCHEMA)
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, dates: list[dt.date]) -> None:
         known = batch.where(F.col("txn_id").isNotNull())
-        _overwrite_dates(known.dropDuplicates([FILE.date_column, "txn_id"]), output_dir, FILE.date_column)
+        _overwrite_dates(known.dropDuplicates([FILE.date_column, "txn_id"]), output_dir, FILE.date_column, dates)
 
     return _run(FILE, channel_stream(spark, FILE, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 
@@ -217,16 +229,16 @@ def gate_partials(
     landing_dir: str,
     partials_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep one channel's validation counts per run date up to date as its files land."""
 
     _create_folder(spark, f"{partials_dir}/{channel.name}", GATE_PARTIAL_SCHEMA)
 
-    def process(batch: DataFrame) -> None:
+    def process(batch: DataFrame, dates: list[dt.date]) -> None:
         summary = quality.channel_summary(quality.classify(batch, channel), channel)
-        _overwrite_dates(summary, f"{partials_dir}/{channel.name}", quality.RUN_DATE)
+        _overwrite_dates(summary, f"{partials_dir}/{channel.name}", quality.RUN_DATE, dates)
 
     return _run(channel, channel_stream(spark, channel, landing_dir, files_per_batch), process, checkpoint_dir, available_now)
 

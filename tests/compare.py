@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_extract", "file_drop", "region_daily", "region_product_daily")
+TABLES = ("order_extract", "file_drop", "customer_profile", "region_daily", "region_product_daily")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

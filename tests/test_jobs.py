@@ -11,6 +11,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.channels import DATABASE, FILE
+from tallyhouse.operators import conform, intake, quality
 from tallyhouse.plans import daily, merge
 from tallyhouse.plans.config import BatchConfig, Warehouse, archived_sources
 from tallyhouse.schemas import REGION_DAILY_SCHEMA, REGION_PRODUCT_DAILY_SCHEMA
@@ -61,6 +63,20 @@ def test_passing_day_replaces_only_its_date(spark, setup):
     assert [r for r in once if r[4] != GOOD.isoformat()] == sorted([tuple(h) for h in HISTORY if h[4] != GOOD.isoformat()], key=str)
 
 
+def test_run_log_holds_what_the_set_based_log_computes(spark, setup):
+    cfg, sources, orders, drops = setup
+    summary = quality.validation_summary([quality.channel_summary(quality.classify(x, ch), ch) for x, ch in ((orders, DATABASE), (drops, FILE))])
+    expected = _rows(intake.run_log(summary, conform.conformed_sales(orders, drops)))
+    daily.daily_run(spark, cfg, sources, GOOD)
+    daily.daily_run(spark, cfg, sources, GOOD, start_at="aggregate")
+    with pytest.raises(daily.QualityGateFailed):
+        daily.daily_run(spark, cfg, sources, BAD)
+    logs = [daily.read_run_log(spark, cfg, day) for day in (GOOD, BAD)]
+    assert _rows(logs[0].unionByName(logs[1])) == expected
+    assert (GOOD, "validate", "csv", "total_rows", 0.0) in expected and (GOOD, "aggregate", None, "total_revenue", 28.5) in expected
+    assert len(expected) == 16 + 9
+
+
 def test_failing_gate_stops_and_keeps_tables(spark, setup):
     cfg, sources, _, _ = setup
     before = _rows(spark.table(cfg.warehouse.region_table))
@@ -79,12 +95,20 @@ def test_failing_gate_stops_and_keeps_tables(spark, setup):
 
 @pytest.mark.parametrize("stage", daily.STAGES[1:])
 def test_resume_from_any_stage_equals_clean_run(spark, setup, stage):
+    """The stopped run starts from the original history and leaves the stage it died in half written."""
     cfg, sources, _, _ = setup
-    clean = _rows(daily.daily_run(spark, cfg, sources, GOOD))
-    previous = daily.STAGES[daily.STAGES.index(stage) - 1]
-    daily.daily_run(spark, cfg, sources, GOOD, stop_after=previous)
+    before = _rows(spark.table(cfg.warehouse.region_table))
+    daily.daily_run(spark, cfg, sources, GOOD, stop_after=daily.STAGES[daily.STAGES.index(stage) - 1])
+    halves = {"validate": cfg.zones.validated("mysql", GOOD), "transform": cfg.zones.transformed(GOOD), "aggregate": cfg.zones.aggregated("by_region", GOOD)}
+    if stage in halves:
+        spark.createDataFrame([("half", "written")], "region string, product_name string").write.mode("overwrite").parquet(halves[stage])
+    if stage != "load_region_product":
+        assert _rows(spark.table(cfg.warehouse.region_table)) == before
     resumed = _rows(daily.daily_run(spark, cfg, sources, GOOD, start_at=stage))
-    assert resumed == clean
+    other_days = [r for r in before if r[4] != GOOD.isoformat()]
+    assert resumed == sorted([*other_days, ("North", 20.0, 2, 1, GOOD.isoformat()), ("South", 8.5, 4, 2, GOOD.isoformat())], key=str)
+    products = [r for r in _rows(spark.table(cfg.warehouse.region_product_table)) if r[4] == GOOD.isoformat()]
+    assert products == [("North", "Bolt", 20.0, 2, GOOD.isoformat()), ("South", "Nut", 8.5, 4, GOOD.isoformat())]
 
 
 @pytest.mark.parametrize("validated", [False, True])

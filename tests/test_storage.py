@@ -14,8 +14,8 @@ from tallyhouse.schemas import FILE_DROP_COLUMNS, FILE_DROP_SCHEMA, ORDER_SOURCE
 from tallyhouse.sources import stages, text_files, warehouse
 
 # Made-up texts that stress the CSV format: separators, quotes, backslashes,
-# the NULL marker itself, empty text and surrounding spaces.
-AWKWARD = ["a,b", '"quoted"', " padded ", "", "\\N", "back\\slash", "\\\\N", "tab\there", "ünï"]
+# the NULL marker itself, line breaks, empty text and surrounding spaces.
+AWKWARD = ["a\nb", "\r\n", "\\n", "\\\n", "\\\\\\r\n\\", "a,b", '"quoted"', " padded ", "", "\\N", "back\\slash", "\\\\N", "tab\there", "ünï"]
 
 
 def test_extract_round_trip_keeps_every_value(spark, tmp_path):
@@ -30,7 +30,7 @@ def test_extract_round_trip_keeps_every_value(spark, tmp_path):
 
 
 def test_header_csv_round_trip_and_positional_names(spark, tmp_path):
-    rows = [tuple(f"{t}{i}" for i in range(7)) for t in AWKWARD if t != ""] + [tuple([None] * 7)]
+    rows = [(t, *(f"{t}{i}" for i in range(6))) for t in AWKWARD] + [tuple([None] * 7)]
     df = spark.createDataFrame(rows, FILE_DROP_SCHEMA).toDF("a", "b", "c", "d", "e", "f", "g")
     path = str(tmp_path / "drop")
     text_files.write_header_csv(df, path)
@@ -39,6 +39,12 @@ def test_header_csv_round_trip_and_positional_names(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.toDF(*FILE_DROP_COLUMNS).collect(), key=str)
 
 
+def test_delivered_file_with_line_breaks_in_fields(spark, tmp_path):
+    (tmp_path / "drop.csv").write_text('id,cust,item,region,qty,price,date\n1,2,"two\nlines \\n",,"",6,7\n')
+    read = text_files.read_delivered_csv(spark, str(tmp_path / "drop.csv"), FILE_DROP_COLUMNS)
+    assert [tuple(r) for r in read.collect()] == [("1", "2", "two\nlines \\n", None, None, "6", "7")]
+
+
 @pytest.mark.parametrize("line", ["1,2,3,4,5,6,7,8", "1,2,3,4,5,6"])
 def test_wrong_field_count_fails(spark, tmp_path, line):
     folder = tmp_path / "bad"

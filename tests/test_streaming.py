@@ -48,6 +48,20 @@ def test_file_drop_validation_survives_restart(spark, tmp_path):
     assert _sorted(jobs.read_conformed_drops(spark, out)) == _sorted(expected.select(*conform.FACT_COLUMNS))
 
 
+def test_sales_that_later_rows_invalidate_are_withdrawn(spark, tmp_path):
+    """The second copy of a date's only sale makes both copies invalid."""
+    sale = fixtures.drops(spark, fixtures.FILE_ROWS[:1])
+    landing, out, quarantine, partials = (str(tmp_path / p) for p in ("landing", "out", "quarantine", "partials"))
+    fixtures.orders(spark, []).write.parquet(f"{partials}/mysql")
+    for _ in range(2):
+        sale.write.mode("append").parquet(landing)
+        jobs.validate_file_drops(spark, landing, out, quarantine, str(tmp_path / "ckpt1")).awaitTermination()
+        jobs.region_revenue_partials(spark, FILE, landing, partials, str(tmp_path / "ckpt2")).awaitTermination()
+    assert jobs.read_conformed_drops(spark, out).count() == 0
+    assert spark.read.parquet(quarantine).count() == 1
+    assert spark.read.schema(jobs.REGION_PARTIAL_SCHEMA).parquet(f"{partials}/csv").count() == 0
+
+
 def test_running_region_revenue_equals_batch(spark, tmp_path):
     partials = str(tmp_path / "partials")
     orders, drops = _orders(spark), _drops(spark)
