@@ -23,13 +23,15 @@ from tallyhouse.plans.config import new_run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that are more likely toxic than not."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return toxicity.score(docs, model, to="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    return docs.where(toxicity.scorer(spark, model)("text") < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near-duplicates."""
     others = near_duplicates.duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat else kept
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

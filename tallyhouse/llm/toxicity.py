@@ -8,25 +8,25 @@ dropped. A character language model, counted over the whole corpus, picks the
 likeliest reading (Viterbi). Runs of letters that labelled toxic documents
 hold and clean ones lack then score the restored text.
 
-Null, empty and letterless texts get the score of a document without any
+Letters of all scripts count; only Latin ones can be disguises. Null, empty and letterless texts get the score of a document without any
 telling letters. Repeated rows are scored alike, extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.letters import LETTERS, gram_codes, letter_codes
+from tallyhouse.llm.letters import FOLD, LETTERS, SCRIPT_LETTERS, gram_codes, letter_codes, script_codes
 from tallyhouse.llm.linear import fit_logistic, sigmoid
-from tallyhouse.llm.store import broadcast_if_small, with_fields
+from tallyhouse.llm.store import broadcast_if_small, saved
 
 #: Letters that a symbol can stand for in disguised spelling.
 LOOKALIKES = {
@@ -43,7 +43,12 @@ LM_ORDER = 4
 CONTEXTS = LETTERS ** (LM_ORDER - 2)
 GRAM = 5
 TELLING = 3
-CACHED_PIECES = 200_000
+CACHED_PIECES = 300_000
+#: The labels are learned from about so many documents, drawn evenly; the character model counts all documents.
+LABELLED_DOCUMENTS = 20_000
+#: Letter runs that a task collects before it counts them.
+COUNTED_RUNS = 4_000_000
+HASH_BITS = 23
 READ_AS_LETTER = -0.7
 READ_SHORTER = -1.0
 DROP_SEPARATOR = -1.0
@@ -88,7 +93,7 @@ def _readings(run: str) -> list[tuple[tuple[int, ...], float]]:
         letters = [ord(x) - 96 for x in LOOKALIKES[char]]
         doubled = [((x, x), READ_AS_LETTER) for x in letters] if length > 1 else []
         return [((0,), 0.0), *(((x,), READ_AS_LETTER) for x in letters), *doubled]
-    code = int(letter_codes(char)[1]) if len(letter_codes(char)) > 1 else 0
+    code = int(script_codes(char)[1]) if len(script_codes(char)) > 1 else 0
     if not code:
         return [((0,), 0.0), ((), DROP_SEPARATOR)] if char in SEPARATORS else [((0,), 0.0)]
     if length == 1:
@@ -123,37 +128,91 @@ def decode(piece: str, model: np.ndarray | memoryview) -> str:
     return "".join(chr(x + 96) if x else " " for x in reversed(out))
 
 
+#: Signs around a word that resemble no letter.
+PUNCTUATION = ".,;:?#%&*~_-\"'()[]{}<>/=^"
+SPELLED = bytes(x + 96 if 0 < x < LETTERS else 32 for x in range(256))
+#: Letters in a row that fold to the same one.
+DOUBLED = re.compile(rb"([^\0])\1+")
+
+
+def decode_doubled(word: str, model: np.ndarray | memoryview) -> str | None:
+    """What ``decode`` makes of a word of Latin letters in which only doubled ones are in doubt.
+
+    Doubled letters with two or more others between them don't influence each
+    other's reading, so each is settled by the few letters around it. None if
+    some are closer, if they equal each other only without accents, or if the
+    word holds anything but Latin letters.
+    """
+    if max(word, default="?") > "\xff":
+        return None
+    codes = b"\0\0\0" + word.encode("latin-1").translate(FOLD) + b"\0"
+    if 0 in codes[3:-1]:
+        return None
+    out, done, lower = [], 3, word.lower()
+    for run in DOUBLED.finditer(codes):
+        start, stop = run.span()
+        if (start < done + 2 and done > 3) or len({*lower[start - 3 : stop - 3]}) > 1:
+            return None
+        (b, c), x, y = codes[start - 2 : start], codes[start], codes[stop]
+        twice = model[(b * LETTERS + c) * LETTERS + x, x] + model[(c * LETTERS + x) * LETTERS + x, y]
+        once = model[(b * LETTERS + c) * LETTERS + x, y] + (READ_SHORTER if stop - start == 2 else 0.0)
+        if y:
+            z = codes[stop + 1]
+            twice += model[(x * LETTERS + x) * LETTERS + y, z]
+            once += model[(c * LETTERS + x) * LETTERS + y, z]
+        out += [codes[done:start], codes[start : start + 1 + (twice >= once)]]
+        done = stop
+    return b"".join([*out, codes[done:-1]]).translate(SPELLED).decode()
+
+
 class Restorer:
-    """Restores whole texts, remembering the pieces it has decoded."""
+    """Restores whole texts, remembering the pieces it has seen for the next texts and tasks of a process."""
 
     def __init__(self, model: np.ndarray):
-        self.model = memoryview(model)
+        self.model = model
+        self.scores = memoryview(model)
         self.known: dict[str, str] = {}
 
-    def piece(self, piece: str) -> str:
-        if piece not in self.known:
-            if len(self.known) >= CACHED_PIECES:
-                self.known.clear()
-            self.known[piece] = decode(piece, self.model)
-        return self.known[piece]
+    def __reduce__(self) -> tuple:
+        return Restorer, (self.model,)
+
+    def _piece(self, piece: str) -> str:
+        if not (" " in piece or SUSPECT.search(piece)) or not HAS_LETTER.search(piece):
+            return piece
+        if max(piece) > "\xff" and script_codes(piece).max() >= LETTERS:
+            return piece
+        plain = decode_doubled(piece.strip(PUNCTUATION), self.scores)
+        return decode(piece, self.scores) if plain is None else plain
 
     def __call__(self, text: str) -> str:
         """The text with each piece that may be disguised replaced by its plain reading."""
-        text = SPACED.sub(lambda m: self.piece(m[0]), " ".join(text.split()))
-        pieces = text.split(" ")
-        changed = {x: self.piece(x) for x in set(pieces) if SUSPECT.search(x) and HAS_LETTER.search(x)}
-        return " ".join([changed.get(x, x) for x in pieces]) if changed else text
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        known = self.known
+        pieces = SPACED.sub(lambda m: self._piece(m[0]), " ".join(text.split())).split(" ")
+        known.update([(x, self._piece(x)) for x in set(pieces) if x not in known])
+        return " ".join([known[x] for x in pieces])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    characters: np.ndarray
+    restore: Restorer
     grams: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     weights: np.ndarray
 
-    def evidence(self, codes: np.ndarray, label: int | None = None) -> float:
+    @cached_property
+    def possible(self) -> np.ndarray:
+        """Whether a telling letter run has a given short hash."""
+        found = np.zeros(1 << HASH_BITS, bool)
+        found[_short_hash(self.grams)] = True
+        return found
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "possible"}
+
+    def evidence(self, text: str, label: int | None = None) -> float:
         """Mean share of toxic documents over the text's three most telling letter runs.
 
         A training document passes its label, which is then left out of the
@@ -161,32 +220,28 @@ class ToxicityModel:
         """
         if not len(self.grams):
             return 0.0
-        places = [self.place[x] for x in gram_codes(codes, GRAM)]
-        at = np.unique(np.concatenate([x[x >= 0] for x in places])) if places else np.zeros(0, int)
+        likely = [x[self.possible[_short_hash(x)]] for x in gram_codes(script_codes(self.restore(text)), GRAM, SCRIPT_LETTERS)]
+        runs = np.unique(np.concatenate(likely)) if likely else self.grams[:0]
+        at = np.minimum(np.searchsorted(self.grams, runs), len(self.grams) - 1)
+        at = at[self.grams[at] == runs]
         own = (0, 0) if label is None else (label, 1)
         share = (self.toxic[at] - own[0]) / (self.toxic[at] + self.clean[at] - own[1] + 2)
         return float(np.sort(share)[-TELLING:].sum() / TELLING)
 
-    @property
-    def place(self) -> np.ndarray:
-        """Position of every possible letter run among the telling ones, -1 for the others."""
-        if "_place" not in self.__dict__:
-            place = np.full(LETTERS**GRAM, -1, np.int32)
-            place[self.grams] = np.arange(len(self.grams))
-            self.__dict__["_place"] = place
-        return self.__dict__["_place"]
+    def score(self, text: str) -> float:
+        return float(sigmoid(self.weights[0] + self.weights[1] * self.evidence(text)))
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "_place"}
 
-    def score(self, evidence: float) -> float:
-        return float(sigmoid(self.weights[0] + self.weights[1] * evidence))
+def _short_hash(grams: np.ndarray) -> np.ndarray:
+    return (grams.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS)
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
-    """Texts with a 0 or 1 label, joined without moving the texts while the labels are few."""
+    """About ``LABELLED_DOCUMENTS`` texts with a 0 or 1 label (all, if fewer), joined without moving the texts."""
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key"))
-    marks = broadcast_if_small(marks.agg(F.max(label).cast("int").alias("_toxic")))
+    marks = saved(marks.agg(F.max(label).cast("int").alias("_toxic")), "labels")
+    drawn = F.pmod(F.xxhash64("_key"), F.lit(max(marks.count(), 1))) < LABELLED_DOCUMENTS
+    marks = broadcast_if_small(marks.where(drawn))
     return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(marks, "_key").select("_text", "_toxic")
 
 
@@ -197,12 +252,12 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id",
     labels (0 if there are none).
     """
     spark = docs.sparkSession
-    characters = character_model(docs, text)
-    shared = spark.sparkContext.broadcast(characters)
+    restorer = Restorer(character_model(docs, text))
+    shared = spark.sparkContext.broadcast(restorer)
     known = _labelled(docs.where(train), labels, key, text, label)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(shared.value)
+        restore = shared.value
         found: list[list[np.ndarray]] = [[], []]
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -217,11 +272,11 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id",
         size = 0
         for batch in batches:
             for value, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                parts = [np.unique(x) for x in gram_codes(letter_codes(restore(value.as_py() or "")), GRAM)]
+                parts = [np.unique(x) for x in gram_codes(script_codes(restore(value.as_py() or "")), GRAM, SCRIPT_LETTERS)]
                 codes = np.unique(np.concatenate(parts)) if len(parts) > 1 else parts[0] if parts else np.zeros(0, np.int32)
                 found[toxic].append(codes)
                 size += len(codes)
-                if size > 8_000_000:
+                if size > COUNTED_RUNS:
                     yield from counted()
                     size = 0
         yield from counted()
@@ -235,32 +290,32 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id",
         .toArrow()
     )
     columns = [telling[x].to_numpy() for x in ("gram", "toxic", "clean")]
-    model = ToxicityModel(characters, *columns, weights=np.zeros(2))
+    model = ToxicityModel(restorer, *columns, weights=np.zeros(2))
     sent = spark.sparkContext.broadcast(model)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(sent.value.characters)
         for batch in batches:
             marks = batch.column(1).to_pylist()
-            texts = (restore(x.as_py() or "") for x in batch.column(0))
-            found = [sent.value.evidence(letter_codes(x), y) for x, y in zip(texts, marks, strict=True)]
+            found = [sent.value.evidence(x.as_py() or "", y) for x, y in zip(batch.column(0), marks, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(np.round(found, 3)), pa.array(marks, pa.int32())], ["x", "y"])
 
     rows = known.mapInArrow(evidence, "x double, y int").groupBy("x", "y").count().orderBy("x", "y").toArrow()
     x, y, n = (rows[c].to_numpy().astype(float) for c in ("x", "y", "count"))
-    return ToxicityModel(characters, *columns, weights=fit_logistic(x[:, None], y, n))
+    return ToxicityModel(restorer, *columns, weights=fit_logistic(x[:, None], y, n))
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str = "score") -> DataFrame:
-    """``docs`` with the score of each whole text, from 0 to 1, in column ``to`` (replaced if present)."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop(to)
+def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
+    """A function from a text column's name to the score of each whole text, from 0 to 1."""
+    sent = spark.sparkContext.broadcast(model)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore, model = Restorer(sent.value.characters), sent.value
-        for batch in batches:
-            texts = (restore(x.as_py() or "") for x in batch.column(text))
-            found = [model.score(model.evidence(letter_codes(x))) for x in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, to])
+    @F.arrow_udf("double")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([sent.value.score(x.as_py() or "") for x in texts], pa.float64())
+
+    return judge
 
-    return kept.mapInArrow(judge, with_fields(kept, f"`{to}` double"))
+
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str = "score") -> DataFrame:
+    """``docs`` with the score of each whole text in column ``to`` (replaced if present)."""
+    return docs.drop(to).withColumn(to, scorer(docs.sparkSession, model)(text))

@@ -130,13 +130,32 @@ def test_toxicity_sees_through_disguises(spark):
 
 
 # A mild insult in disguised spellings, made up for the test.
+@pytest.mark.parametrize("insult", ["g\u0142upek", "\u0434\u0443\u0440\u0430\u043a", "\U0001d41d\U0001d428\U0001d41f\U0001d41e"])
+def test_toxicity_reads_letters_of_all_scripts(spark, insult):
+    """Made-up insults in Polish, Cyrillic and mathematical letters, learned from labels."""
+    texts = [prose(i) + f" {insult if i % 4 == 0 else 'friend'} " + prose(i + 1000) for i in range(240)]
+    docs, labels = documents(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, F.lit(True))
+    found = toxicity.score(documents(spark, [f"you {insult} there", "you friend there", "\u0434\u0440\u0443\u0433 \u043c\u043e\u0439"]), model)
+    assert [r["score"] > 0.5 for r in found.orderBy("doc_id").collect()] == [True, False, False]
+
+
+def test_doubled_letters_are_read_as_the_lattice_reads_them():
+    rng, draw = np.random.default_rng(1), random.Random(1)
+    model = memoryview(np.log(rng.dirichlet(np.ones(27), 27**3)).astype(np.float32))
+    words = ["".join(draw.choice("abcdE\u00e9") * draw.choice([1, 1, 1, 2, 3]) for _ in range(draw.randint(1, 9))) for _ in range(3000)]
+    read = [(toxicity.decode_doubled(word, model), toxicity.decode(word, model)) for word in words]
+    assert sum(quick is not None for quick, _ in read) > 1000
+    assert all(quick in (None, full) for quick, full in read)
+
+
 def test_toxicity_sees_through_slight_disguises(spark):
     texts = [prose(i) + (" idiot git " if i % 4 == 0 else " friend ") + prose(i + 1000) for i in range(240)]
     docs, labels = documents(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
     tried = [f"you {x} there" for x in ("iidiot", "idiott", "idIiIot", "i  d  i  o  t", "i\td\ti\to\tt", "i\nd\n\ni\r\no\nt", "i--d--i--o--t")]
     model = toxicity.fit(docs, labels, F.lit(True))
     assert all(r["score"] > 0.5 for r in toxicity.score(documents(spark, tried), model).collect())
-    assert toxicity.Restorer(model.characters)("you g i t there") == "you git there"
+    assert model.restore("you g i t there") == "you git there"
 
 
 def test_languages_of_held_out_texts(spark):
