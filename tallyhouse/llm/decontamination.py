@@ -9,16 +9,16 @@ the same share of that signature. Items are partitioned by size: each
 size class has its own signature length, so that longer items are told apart
 as surely as short ones. Candidates are then checked shingle by shingle.
 
-Items of fewer than five words have no shingles and never match; neither do
-null or empty texts. Rows that repeat a document's key count as one document.
+Items of one to four words match where a document holds the whole phrase. Null
+and empty texts never match. Rows that repeat a document's key count as one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.shingles import shingle_hashes
+from tallyhouse.llm.shingles import SHINGLE_WORDS, shingle_hashes, word_hashes
 from tallyhouse.llm.store import broadcast_if_small, saved
 
 CONTAINMENT = 0.8
@@ -26,9 +26,14 @@ SIGNATURE = 8
 
 
 def item_shingles(items: DataFrame, key: str, text: str) -> DataFrame:
-    """``item``, ``shingle`` and the number of distinct shingles of the item in ``n``."""
-    hashed = items.select(F.col(key).alias("item"), F.array_distinct(shingle_hashes(text)).alias("_all"))
-    return hashed.select("item", F.explode("_all").alias("shingle"), F.size("_all").alias("n")).dropDuplicates(["item", "shingle"])
+    """``item``, ``width``, ``shingle`` and the number of distinct shingles of the item in ``n``.
+
+    Shingles have five words; that of a shorter item is the whole item.
+    """
+    width = F.least(F.size(word_hashes(text)), F.lit(SHINGLE_WORDS))
+    by_width = [F.when(width == w, shingle_hashes(text, w)) for w in range(1, SHINGLE_WORDS + 1)]
+    hashed = items.select(F.col(key).alias("item"), width.alias("width"), F.array_distinct(F.coalesce(*by_width)).alias("_all"))
+    return hashed.select("item", "width", F.explode("_all").alias("shingle"), F.size("_all").alias("n")).dropDuplicates(["item", "shingle"])
 
 
 def item_signatures(shingles: DataFrame, length: int = SIGNATURE) -> DataFrame:
@@ -59,14 +64,19 @@ def contained_items(
     """Pairs of a document and an item it contains: both keys and the exact ``containment`` (the given share or more)."""
     shingles = saved(item_shingles(items, item_key, text), "item-shingles")
     signatures = broadcast_if_small(item_signatures(shingles))
-    hashed = docs.select(F.col(doc_key).alias("_doc"), shingle_hashes(text).alias("_all"))
+    widths = sorted(r[0] for r in shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
+
+    def all_shingles(name: str) -> Column:
+        return F.concat(*[shingle_hashes(name, w) for w in widths]) if len(widths) > 1 else shingle_hashes(name, widths[0])
+
+    hashed = docs.select(F.col(doc_key).alias("_doc"), all_shingles(text).alias("_all"))
     met = hashed.select("_doc", F.explode("_all").alias("shingle")).join(signatures, "shingle")
     candidates = saved(met.select("_doc", "item").distinct(), "candidates")
 
     met_docs = broadcast_if_small(candidates.select("_doc").distinct())
     again = docs.withColumnRenamed(doc_key, "_doc").select("_doc", F.col(text).alias("_text"))
     again = again.join(met_docs.withColumnRenamed("_doc", "_met"), F.col("_doc").eqNullSafe(F.col("_met")), "left_semi")
-    held = again.select("_doc", F.explode(F.array_distinct(shingle_hashes("_text"))).alias("shingle"))
+    held = again.select("_doc", F.explode(F.array_distinct(all_shingles("_text"))).alias("shingle"))
     shared = held.join(broadcast_if_small(shingles), "shingle").groupBy("_doc", "item", "n").agg(F.countDistinct("shingle").alias("_shared"))
     pairs = shared.where(F.col("_shared") >= containment * F.col("n"))
     pairs = pairs.join(

@@ -2,13 +2,13 @@
 
 Few documents have labels. One classifier sees only how the text is written,
 the other only its metadata (source, language, length). In each round both
-judge the same unlabelled sample, and each teaches the other the documents it
-is surest about. Afterwards both are calibrated on labelled documents and
-their joint score judges the whole corpus.
+judge the whole corpus, and each teaches the other some of the documents it is
+sure about, drawn evenly. Afterwards both are calibrated on labelled documents
+and their joint score judges the whole corpus.
 
-The classifiers are fitted on samples of bounded size, drawn by a hash of the
-key. Null and empty texts have the features of an empty text; null metadata is
-a value of its own.
+Labels are learned from a sample of bounded size, drawn by a hash of the key.
+Null and empty texts have the features of an empty text; null metadata is a
+value of its own. Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.language import features
@@ -28,9 +28,12 @@ from tallyhouse.llm.store import with_fields
 
 TEXT_BUCKETS = 256
 META_BUCKETS = 64
+#: Labelled documents to learn from.
 SAMPLE = 4000
 ROUNDS = 4
-TAUGHT = 0.05
+#: Documents of each kind that one view teaches the other per round, and how sure it must be.
+TAUGHT = 200
+SURE = 0.9
 
 
 def content_view(text: str | None) -> np.ndarray:
@@ -72,60 +75,83 @@ def _margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(weights[0] + x @ weights[1:], -8, 8)
 
 
-def _views(df: DataFrame, text: str, metadata: Sequence[str]) -> DataFrame:
+def _seen(batch: pa.RecordBatch, metadata: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of rows that start with a text and ``metadata`` values."""
+    texts, values = batch.column(0).to_pylist(), zip(*(batch.column(1 + i).to_pylist() for i in range(metadata)), strict=True)
+    return np.stack([content_view(x) for x in texts]), np.stack([metadata_view(v, len(x or "")) for x, v in zip(texts, values, strict=True)])
+
+
+VIEWS = "content binary, metadata binary"
+
+
+def _viewed(rows: DataFrame, metadata: int) -> DataFrame:
+    """Both views of each row, and its last column as ``y``."""
+
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, values = batch.column(text).to_pylist(), zip(*(batch.column(c).to_pylist() for c in metadata), strict=True)
-            content = [content_view(x).tobytes() for x in texts]
-            meta = [metadata_view(v, len(x or "")).tobytes() for x, v in zip(texts, values, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(content), pa.array(meta), batch.column("_y")], ["content", "metadata", "y"])
-
-    return df.select(text, *metadata, "_y").mapInArrow(look, "content binary, metadata binary, y int")
-
-
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of both views' classifiers; ``y`` is 1, 0, or -1 for rows without a label."""
-    labels = [y.copy(), y.copy()]
-    weights = [np.zeros(0), np.zeros(0)]
-    for turn in range(rounds + 1):
-        for view, (x, known) in enumerate(zip(views, labels, strict=True)):
-            at = known >= 0
-            weights[view] = fit_logistic(x[at].astype(float), known[at].astype(float), ridge=1.0)
-        if turn == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            open_rows = np.flatnonzero(labels[pupil] < 0)
-            sure = sigmoid(_margin(views[teacher][open_rows], weights[teacher]))
-            count = int(len(open_rows) * TAUGHT)
-            order = np.argsort(sure, kind="stable")
-            low, high = order[:count], order[len(order) - count :]
-            labels[pupil][open_rows[low[sure[low] < 0.1]]] = 0
-            labels[pupil][open_rows[high[sure[high] > 0.9]]] = 1
-    return weights[0], weights[1]
+            if batch.num_rows:
+                views = [pa.array([x.tobytes() for x in view]) for view in _seen(batch, metadata)]
+                yield pa.RecordBatch.from_arrays([*views, batch.column(-1)], ["content", "metadata", "y"])
+
+    return rows.mapInArrow(look, f"{VIEWS}, y int")
+
+
+def _taught(rows: DataFrame, metadata: int, weights: list[np.ndarray], count: int) -> DataFrame:
+    """Up to ``count`` documents of each label that each view is sure about, with the view as ``teacher``.
+
+    The last column of ``rows`` is a random number; lower ones are drawn first.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            views, draw = _seen(batch, metadata), batch.column(-1).to_numpy()
+            for teacher, view in enumerate(views):
+                good = sigmoid(_margin(view, weights[teacher]))
+                for label, sure in enumerate((good < 1 - SURE, good > SURE)):
+                    at = np.flatnonzero(sure)
+                    at = at[np.argsort(draw[at])[:count]]
+                    lists = [[x.tobytes() for x in v[at]] for v in views] + [[teacher] * len(at), [label] * len(at)]
+                    kinds = (pa.binary(), pa.binary(), pa.int32(), pa.int32())
+                    columns = [pa.array(x, kind) for x, kind in zip(lists, kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(draw[at])], ["content", "metadata", "teacher", "y", "draw"])
+
+    found = rows.mapInArrow(judge, f"{VIEWS}, teacher int, y int, draw long")
+    order = Window.partitionBy("teacher", "y").orderBy("draw", "content", "metadata")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank", "draw")
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(b"".join(rows[c].to_pylist()), np.float32).reshape(rows.num_rows, -1) for c in ("content", "metadata"))
 
 
 def fit(
     docs: DataFrame, labels: DataFrame, train: Column, metadata: Sequence[str] = ("source", "lang"),
     key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = SAMPLE,
-) -> QualityModel:
-    """Learns from at most ``sample`` labelled and as many unlabelled documents that ``train`` accepts."""
-    order = F.xxhash64(F.col(key), F.lit("quality"))
-    marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("_y"))
-    keys = docs.where(train).select(F.col(key).alias("_key")).distinct().join(marks, "_key", "left")
-    draw = [keys.where(x).orderBy(F.xxhash64("_key"), "_key").limit(sample) for x in ("_y is not null", "_y is null")]
-    chosen = F.broadcast(draw[0].union(draw[1]))
-    rows = _views(docs.join(chosen, docs[key] == F.col("_key")).orderBy(order).na.fill(-1, ["_y"]), text, metadata).toArrow()
+) -> QualityModel:
+    """Learns from at most ``sample`` labels, and from all documents that ``train`` accepts without theirs."""
+    pool = docs.where(train).select(F.col(text).alias("t"), *[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)], F.col(key).alias("k"))
+    marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("k")).agg(F.max(label).cast("int").alias("y"))
+    chosen = pool.select("k").distinct().join(marks, "k").orderBy(F.xxhash64("k"), "k").limit(sample)
+    known = pool.join(F.broadcast(chosen), "k").orderBy(F.xxhash64("k", F.lit("quality")), "k", "t").drop("k")
+    rows = _viewed(known, len(metadata)).toArrow()
     y = rows["y"].to_numpy()
-    if not (y >= 0).any():
+    if not len(y):
         return QualityModel(np.zeros(1 + TEXT_BUCKETS + 7), np.zeros(1 + META_BUCKETS + 12), np.zeros(3))
-    views = tuple(np.frombuffer(b"".join(rows[c].to_pylist()), np.float32).reshape(len(y), -1) for c in ("content", "metadata"))
-    known = np.flatnonzero(y >= 0)
-    kept = y.copy()
-    kept[known[::4]] = -1
-    content, meta = co_train(views, kept)
-    calibrate = known[::4]
-    margins = np.column_stack([_margin(views[0][calibrate], content), _margin(views[1][calibrate], meta)])
-    return QualityModel(content, meta, fit_logistic(margins.astype(float), y[calibrate].astype(float), ridge=1.0))
+    views = _arrays(rows)
+    calibrate = np.arange(len(y)) % 4 == 0
+    learned = [([view[~calibrate]], [y[~calibrate]]) for view in views]
+    for turn in range(ROUNDS + 1):
+        weights = [fit_logistic(np.concatenate(x).astype(float), np.concatenate(z).astype(float), ridge=1.0) for x, z in learned]
+        if turn < ROUNDS:
+            drawn = _taught(pool.withColumn("k", F.xxhash64("k", F.lit(turn))), len(metadata), weights, TAUGHT).toArrow()
+            teacher, taught = drawn["teacher"].to_numpy(), drawn["y"].to_numpy()
+            for pupil, view in enumerate(_arrays(drawn) if len(taught) else ()):
+                learned[pupil][0].append(view[teacher != pupil])
+                learned[pupil][1].append(taught[teacher != pupil])
+    margins = np.column_stack([_margin(view[calibrate], w) for view, w in zip(views, weights, strict=True)])
+    return QualityModel(*weights, fit_logistic(margins.astype(float), y[calibrate].astype(float), ridge=1.0))
 
 
 def score(docs: DataFrame, model: QualityModel, metadata: Sequence[str] = ("source", "lang"), text: str = "text", to: str = "score") -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.store import unused_name
+
 RULES_VERSION = "4"
 ASCII = re.IGNORECASE | re.ASCII
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -97,7 +99,7 @@ def update_ledger(versions: DataFrame, ledger: str, text: str = "text", rules: s
     seen = _ledger(spark, ledger).where(F.col("rules") == rules)
     content = F.coalesce(F.col(text), F.lit(""))
     blobs = versions.select(F.sha2(content.cast("binary"), 256).alias("blob"), content.alias("_text"))
-    unseen = blobs.join(seen.select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
+    unseen = blobs.dropDuplicates(["blob"]).join(seen.select("blob"), "blob", "left_anti")
     scanned = unseen.select("blob", "_text").mapInArrow(_scan, f"blob string, spans {SPANS}").withColumn("rules", F.lit(rules))
     scanned.write.mode("append").parquet(ledger)
     return _ledger(spark, ledger).where(F.col("rules") == rules).select("blob", "spans")
@@ -116,11 +118,12 @@ def find_in_versions(versions: DataFrame, ledger: str, text: str = "text", rules
 def redact(docs: DataFrame, ledger: str, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mask``; secrets that overlap are masked as one."""
     findings = update_ledger(docs, ledger, text).where(F.size("spans") > 0).dropDuplicates(["blob"])
-    findings = findings.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    spans = findings.agg(F.sum(F.size("_spans"))).first()[0] or 0
+    key, places = unused_name(docs, "blob"), unused_name(docs, "spans")
+    findings = findings.select(F.col("blob").alias(key), F.col("spans").alias(places))
+    spans = findings.agg(F.sum(F.size(places))).first()[0] or 0
     findings = F.broadcast(findings) if spans <= BROADCAST_SPANS else findings
     blob = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
-    found = docs.withColumn("_blob", blob).join(findings, "_blob", "left").drop("_blob")
+    found = docs.withColumn(key, blob).join(findings, key, "left").drop(key)
 
     def mask_all(value: str, spans: list) -> str:
         out, end = [], 0
@@ -132,8 +135,8 @@ def redact(docs: DataFrame, ledger: str, text: str = "text", mask: str = "[secre
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, texts, spans = batch.schema.get_field_index(text), batch.column(text), batch.column("_spans")
+            at, texts, spans = batch.schema.get_field_index(text), batch.column(text), batch.column(places)
             clean = [mask_all(x.as_py(), y.as_py()) if y.is_valid and x.is_valid else x.as_py() for x, y in zip(texts, spans, strict=True)]
-            yield batch.set_column(at, text, pa.array(clean, pa.string())).drop_columns(["_spans"])
+            yield batch.set_column(at, text, pa.array(clean, pa.string())).drop_columns([places])
 
     return found.mapInArrow(masked, docs.schema)

@@ -51,6 +51,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if few else df
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name, whatever its case."""
+    taken = {x.lower() for x in df.columns}
+    while name.lower() in taken:
+        name = f"{name}_"
+    return name
+
+
 def with_fields(df: DataFrame, added: str) -> StructType:
     """The schema of ``df`` followed by the fields of a schema text."""
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])

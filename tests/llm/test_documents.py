@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -62,11 +63,27 @@ def test_near_duplicates_around_a_common_passage_equal_brute_force(spark):
 
 
 def test_contained_items_equal_brute_force(spark):
-    items = spark.createDataFrame([(1, prose(10, 20)), (2, prose(11, 40)), (3, "too short"), (4, None)], "item_id long, text string")
-    cut = " ".join(prose(11, 40).split(" ")[:20])
-    texts = [prose(20, 300) + " " + prose(10, 20).upper() + "! " + prose(21, 300), prose(22, 500) + " " + cut, prose(11, 40), *ODD]
-    found = decontamination.contained_items(documents(spark, texts), items).collect()
-    assert {(r["doc_id"], r["item_id"], r["containment"]) for r in found} == {(0, 1, 1.0), (2, 2, 1.0)}
+    """Items cut from the documents, whole or in part, and phrases of one to four words."""
+    draw = random.Random(6)
+    texts = [prose(i, draw.randint(1, 400)) for i in range(60)] + ODD
+    cut = [texts[i].split(" ")[3 : 3 + n] + prose(i + 500, more).split(" ") for i, n, more in [(1, 30, 1), (2, 30, 30), (3, 9, 1), (4, 60, 9), (5, 50, 1)]]
+    items = [*map(" ".join, cut), *[" ".join(texts[i].split(" ")[:n]) for i, n in [(6, 4), (7, 3), (8, 2)]], "Zebra", None, "", "!"]
+
+    def shingles(text, width):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+    expected = {}
+    for n, item in enumerate(items):
+        width = min(5, len(re.findall(r"[^\W_]+", item or "")))
+        own = shingles(item, width) if width else set()
+        for d, text in enumerate(texts):
+            if own and len(own & shingles(text, width)) >= 0.8 * len(own):
+                expected[d, n] = len(own & shingles(text, width)) / len(own)
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contained_items(documents(spark, texts), table).collect()
+    assert {(r["doc_id"], r["item_id"]): r["containment"] for r in found} == pytest.approx(expected)
+    assert {item for _, item in expected} >= {0, 4, 5, 6, 7}
 
 
 def test_tokens_equal_the_library_and_decode_again(spark):
