@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, decontamination, near_duplicates, secrets, toxicity
 from tallyhouse.llm.reports import table
-from tallyhouse.llm.store import broadcast_if_small, saved
+from tallyhouse.llm.store import broadcast_if_small, saved, saved_texts
 from tallyhouse.plans.config import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that are more likely toxic than not."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return docs.where(toxicity.scorer(spark, model)("text") < 0.5)
+    return saved_texts(docs.where(toxicity.scorer(spark, model)("text") < 0.5), "clean")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials inside the texts and keeps every document."""
-    return secrets.redact(docs, new_run_folder(spark, "ledger")).withColumn("n_chars", F.length("text").cast("long"))
+    masked = secrets.redact(docs, new_run_folder(spark, "ledger")).withColumn("n_chars", F.length("text").cast("long"))
+    return saved_texts(masked, "masked")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), path), path)
     intact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return tokens.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", intact.alias("intact"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return saved_texts(tokens.select("doc_id", "lang", "source", n_tokens, "ids", intact.alias("intact")), "tokens")
 
 
 STAGES = [

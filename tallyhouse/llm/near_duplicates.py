@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bagminhash import band_keys, numbered
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.shingles import shingle_hashes
-from tallyhouse.llm.store import broadcast_if_small, saved
+from tallyhouse.llm.store import broadcast_if_small, saved, saved_texts
 
 SIMILARITY = 0.8
 HUB_ROUNDS = (1, 9)
@@ -70,7 +70,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.col(key).alias("id"), F.sha2(F.col(text).cast("binary"), 256).alias("content"), shingle_hashes(text).alias("shingles")
     )
     key_type = hashed.schema["id"].dataType.simpleString()
-    sketches = saved(hashed.mapInArrow(_sketch, f"id {key_type}, content string, size int, bands array<bigint>"), "sketches")
+    sketches = saved_texts(hashed.mapInArrow(_sketch, f"id {key_type}, content string, size int, bands array<bigint>"), "sketches")
     nodes = sketches.where("content is not null").groupBy("content")
     nodes = saved(nodes.agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands")), "nodes")
 
@@ -82,7 +82,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     ids = broadcast_if_small(members.select("node").distinct())
     texts = docs.select(F.col(key).alias("node"), shingle_hashes(text).alias("shingles")).join(ids, "node", "left_semi")
-    sets = saved(texts.mapInArrow(_as_sets, f"node {key_type}, shingles array<bigint>"), "sets").dropDuplicates(["node"])
+    sets = saved_texts(texts.mapInArrow(_as_sets, f"node {key_type}, shingles array<bigint>"), "sets").dropDuplicates(["node"])
 
     classes = nodes.select("node", F.col("node").alias("class"))
     compared = 0

@@ -21,6 +21,7 @@ from tallyhouse.llm import (
     url_filter,
     warc,
 )
+from tallyhouse.llm.store import saved_texts
 from tallyhouse.plans.config import new_run_folder
 
 
@@ -47,7 +48,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     model = toxicity.fit(docs, table(spark, folder, "labels"), ~held_out)
     scored = toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), model)
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scores = saved_texts(scored.select("doc_id", "held_out", "score"), "toxicity")
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(bpe.decode(bpe.encode(docs, path).drop("text"), path))
+    return saved_texts(token_digests(bpe.decode(bpe.encode(docs, path).drop("text"), path)), "tokens")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:

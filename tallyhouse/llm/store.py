@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.plans.config import new_run_folder
 
 BROADCAST_ROWS = 2_000_000
+#: Texts that Python code gets at once; some are very long.
+TEXTS_PER_BATCH = 1000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -41,6 +43,12 @@ def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def saved_texts(df: DataFrame, name: str) -> DataFrame:
+    """``saved``, with few rows at a time in Python code, for work on whole texts."""
+    with rows_per_batch(df.sparkSession, TEXTS_PER_BATCH):
+        return saved(df, name)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks a narrow table for broadcasting if it is counted to hold at most ``max_rows``.
 

@@ -15,9 +15,11 @@ telling letters. Repeated rows are scored alike, extra columns are ignored.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.letters import FOLD, LETTERS, SCRIPT_LETTERS, gram_codes, letter_codes, script_codes
 from tallyhouse.llm.linear import fit_logistic, sigmoid
-from tallyhouse.llm.store import broadcast_if_small, saved
+from tallyhouse.llm.store import TEXTS_PER_BATCH, broadcast_if_small, rows_per_batch, saved
 
 #: Letters that a symbol can stand for in disguised spelling.
 LOOKALIKES = {
@@ -43,7 +45,7 @@ LM_ORDER = 4
 CONTEXTS = LETTERS ** (LM_ORDER - 2)
 GRAM = 5
 TELLING = 3
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 #: The labels are learned from about so many documents, drawn evenly; the character model counts all documents.
 LABELLED_DOCUMENTS = 20_000
 #: Letter runs that a task collects before it counts them.
@@ -166,12 +168,23 @@ def decode_doubled(word: str, model: np.ndarray | memoryview) -> str | None:
 
 
 class Restorer:
-    """Restores whole texts, remembering the pieces it has seen for the next texts and tasks of a process."""
+    """Restores whole texts, remembering the pieces it has seen.
+
+    Restorers of a process share their memory while they have the same model;
+    a new model's restorer empties that of the others.
+    """
+
+    remembered: ClassVar[dict[int, dict[str, str]]] = {}
 
     def __init__(self, model: np.ndarray):
         self.model = model
         self.scores = memoryview(model)
-        self.known: dict[str, str] = {}
+        name = zlib.crc32(model.tobytes())
+        if name not in self.remembered:
+            for others in self.remembered.values():
+                others.clear()
+            self.remembered.clear()
+        self.known = self.remembered.setdefault(name, {})
 
     def __reduce__(self) -> tuple:
         return Restorer, (self.model,)
@@ -251,10 +264,15 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id",
     Without labels of both kinds every document scores the share of toxic
     labels (0 if there are none).
     """
-    spark = docs.sparkSession
-    restorer = Restorer(character_model(docs, text))
+    with rows_per_batch(docs.sparkSession, TEXTS_PER_BATCH):
+        restorer = Restorer(character_model(docs, text))
+        return _learned(restorer, _labelled(docs.where(train), labels, key, text, label))
+
+
+def _learned(restorer: Restorer, known: DataFrame) -> ToxicityModel:
+    """The model that texts with labels give."""
+    spark = known.sparkSession
     shared = spark.sparkContext.broadcast(restorer)
-    known = _labelled(docs.where(train), labels, key, text, label)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = shared.value
