@@ -34,7 +34,7 @@ from tallyhouse.llm.store import TEXTS_PER_BATCH, broadcast_if_small, rows_per_b
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
-}
+}
 SEPARATORS = " .-_*~"
 #: What the lattice can read in more than one way: look-alikes, repeated letters of either case, separators between letters.
 SUSPECT = re.compile(r"[0134578@$!|+€9]|([^\W\d_])\1|[^\W\d_][.\-_*~]+[^\W\d_]", re.IGNORECASE)

@@ -179,7 +179,7 @@ def test_languages_of_held_out_texts(spark):
     common = {
         "en": "the and with this that from have which there would", "de": "der und nicht eine auch sich werden über durch schon",
         "fr": "les des dans pour cette avec leur mais être toujours", "es": "los las para esta pero como entre cuando también siempre",
-    }
+    }
     draw = random.Random(1)
     rows = [(i, " ".join(draw.choices(common[x].split(), k=30)), x) for i, x in enumerate(list(common) * 40)]
     docs = spark.createDataFrame([*rows, *[(1000 + i, t, None) for i, t in enumerate(ODD)]], "doc_id long, text string, lang string")

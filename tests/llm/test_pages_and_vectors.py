@@ -42,7 +42,7 @@ def test_url_rules_and_odd_urls(spark):
     urls = {
         "http://WWW.a.net/x?q": ("www.a.net", "/x", "net/", "block"), "http://example.net/en/1#y": ("example.net", "/en/1", "example.net/en/", "allow"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"), "http://a.net": ("a.net", "", None, None), "a.net/": ("", "", None, None), "": ("", "", None, None),
-    }
+    }
     rows = spark.createDataFrame([(u, "x") for u in [*urls, None]], "url string, verdict string")
     for r in url_filter.judge_urls(rows, RULES).collect():
         host, path, rule, verdict = urls.get(r["url"], ("", "", None, None))
