@@ -96,3 +96,63 @@ def products_bought_together(fact: DataFrame, part: int = BASKET_PART) -> DataFr
         .join(single.selectExpr("product_name AS product_b", "n AS n_b"), "product_b")
         .select("product_a", "product_b", "baskets", (F.col("baskets") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
     )
+
+
+#: The measures that customers are rated by, as numbers.
+RATED = {"recency": "unix_date(last_day)", "frequency": "sales", "revenue": "revenue_exact"}
+#: Values are ranked in so many ranges of each measure, side by side.
+RANGES = 200
+
+
+def _score_floors(per_customer: DataFrame) -> DataFrame:
+    """For each measure and score the smallest value that earns it: at most 15 rows.
+
+    Customers are first counted per distinct value, so a value that many share
+    is one row. The values are cut into ranges by approximate percentiles and
+    ranked inside them, and the customers below each range are added, so ranks
+    are exact and no task sorts all values.
+    """
+    measures = ", ".join(f"named_struct('measure', '{m}', 'value', CAST({sql} AS DECIMAL(38,2)))" for m, sql in RATED.items())
+    values = per_customer.selectExpr(f"inline(array({measures}))").groupBy("measure", "value").agg(F.expr("count(1)").alias("n"))
+    shares = ", ".join(str(i / RANGES) for i in range(1, RANGES))
+    cuts = values.groupBy("measure").agg(F.expr(f"percentile_approx(value, array({shares}))").alias("cuts"))
+    placed = values.join(cuts, "measure").selectExpr(
+        "measure", "value", "n", "CASE WHEN value IS NULL THEN -1 ELSE size(filter(cuts, c -> c < value)) END AS part"
+    )
+    parts = placed.groupBy("measure", "part").agg(F.expr("sum(n)").alias("rows")).selectExpr(
+        "measure",
+        "part",
+        "sum(rows) OVER (PARTITION BY measure ORDER BY part) - rows AS before",
+        "sum(rows) OVER (PARTITION BY measure) AS total",
+    )
+    ranked = placed.selectExpr("*", "sum(n) OVER (PARTITION BY measure, part ORDER BY value) - n AS within")
+    scored = ranked.join(parts, ["measure", "part"]).selectExpr("measure", "value", "1 + 5 * (before + within) DIV total AS score")
+    return scored.where("value IS NOT NULL").groupBy("measure", "score").agg(F.expr("min(value)").alias("floor"))
+
+
+def customer_value_scores(fact: DataFrame) -> DataFrame:
+    """Every customer's last purchase day, sales and revenue, each rated from 1 (lowest fifth) to 5.
+
+    A sale seen on several run dates counts once, as its latest run has it;
+    sales without a key or a customer are left out. Equal values earn equal
+    scores, and an unknown day or revenue ranks below all known ones.
+    """
+    latest = (
+        with_revenue(fact)
+        .where("txn_id IS NOT NULL")
+        .groupBy("source_channel", "txn_id")
+        .agg(F.expr(f"max_by(named_struct('customer_id', customer_id, 'txn_date', txn_date, 'revenue', {REVENUE}), run_date)").alias("sale"))
+        .select("sale.*")
+    )
+    per_customer = (
+        latest.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.expr("max(txn_date)").alias("last_day"), F.expr("count(1)").alias("sales"), F.expr(f"sum({REVENUE})").alias("revenue_exact"))
+    )
+    floors = _score_floors(per_customer).groupBy().agg(F.expr("collect_list(struct(measure, score, floor))").alias("floors")).scalar()
+    rated = per_customer.select("*", floors.alias("floors"))
+    scores = [
+        f"CAST(coalesce(array_max(transform(filter(floors, f -> f.measure = '{m}' AND f.floor <= {sql}), f -> f.score)), 1) AS INT) AS {m}_score"
+        for m, sql in RATED.items()
+    ]
+    return rated.selectExpr("customer_id", "last_day", "sales", "CAST(revenue_exact AS DOUBLE) AS revenue", *scores)

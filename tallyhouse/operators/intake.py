@@ -117,3 +117,30 @@ def run_log(summary: DataFrame, fact: DataFrame, max_reject_pct: float = 5.0) ->
     )
     rows = days.join(lines, RUN_DATE, "left").selectExpr(RUN_DATE, "passed", f"inline(array({cells}))")
     return rows.where("passed OR stage = 'validate'").drop("passed")
+
+
+def incomplete_intake_days(orders: DataFrame, drops: DataFrame, days: int = 28) -> DataFrame:
+    """Each channel's rows on every calendar day beside its usual number: missing, low, high or ok.
+
+    The usual number is the median of the ``days`` calendar days before,
+    leaving out days without rows. Low is under half of it, high over twice.
+    The windows run over one row per channel and day.
+    """
+    arrived = orders.selectExpr(f"'{DATABASE.name}' AS {SOURCE_CHANNEL}", f"{ident(DATABASE.date_column)} AS {RUN_DATE}").unionByName(
+        drops.selectExpr(f"'{FILE.name}' AS {SOURCE_CHANNEL}", f"{ident(FILE.date_column)} AS {RUN_DATE}")
+    )
+    counted = arrived.groupBy(SOURCE_CHANNEL, RUN_DATE).agg(F.expr("count(1)").alias("n"))
+    calendar = (
+        counted.agg(F.expr(f"sequence(min({RUN_DATE}), max({RUN_DATE}))").alias("days"))
+        .selectExpr(f"explode(days) AS {RUN_DATE}")
+        .selectExpr(RUN_DATE, f"explode(array('{DATABASE.name}', '{FILE.name}')) AS {SOURCE_CHANNEL}")
+    )
+    before = f"PARTITION BY {SOURCE_CHANNEL} ORDER BY unix_date({RUN_DATE}) RANGE BETWEEN {int(days)} PRECEDING AND 1 PRECEDING"
+    return (
+        calendar.join(counted, [SOURCE_CHANNEL, RUN_DATE], "left")
+        .selectExpr(SOURCE_CHANNEL, RUN_DATE, "coalesce(n, 0) AS rows", f"percentile(n, 0.5) OVER ({before}) AS usual_rows")
+        .selectExpr(
+            "*",
+            "CASE WHEN rows = 0 THEN 'missing' WHEN rows * 2 < usual_rows THEN 'low' WHEN rows > usual_rows * 2 THEN 'high' ELSE 'ok' END AS status",
+        )
+    )

@@ -289,3 +289,34 @@ def region_spelling_variants(orders: DataFrame, drops: DataFrame) -> DataFrame:
         .selectExpr("base_region", "raw_region", "CAST(database_rows AS BIGINT) AS database_rows",
                     "CAST(file_rows AS BIGINT) AS file_rows")
     )
+
+
+def suspicious_prices(fact: DataFrame) -> DataFrame:
+    """Sales priced at zero or less, or over three times or under a third of their product's usual price.
+
+    The usual price is the median of the product's positive prices over all
+    run dates. Each distinct price is counted first, so a product that sells
+    most of all is still a short list. ``revenue_effect`` is what the sale
+    adds to revenue compared with the usual price.
+    """
+    priced = fact.where("product_name IS NOT NULL AND unit_price IS NOT NULL")
+    usual = (
+        priced.where("unit_price > 0")
+        .groupBy("product_name", "unit_price")
+        .agg(F.expr("count(1)").alias("n"))
+        .groupBy("product_name")
+        .agg(F.expr("CAST(percentile(unit_price, 0.5, n) AS DECIMAL(12,3))").alias("usual"))
+    )
+    return (
+        priced.join(usual, "product_name", "left")
+        .where("unit_price <= 0 OR unit_price > 3 * usual OR 3 * unit_price < usual")
+        .selectExpr(
+            RUN_DATE,
+            "source_channel",
+            "txn_id",
+            "product_name",
+            "unit_price",
+            "CAST(usual AS DOUBLE) AS usual_price",
+            "CAST(quantity * (unit_price - usual) AS DOUBLE) AS revenue_effect",
+        )
+    )

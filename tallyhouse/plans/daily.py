@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.channels import CHANNELS, DATABASE, FILE, Channel
 from tallyhouse.operators import conform, intake, quality, rollups
+from tallyhouse.operators.corrections import apply_corrections
 from tallyhouse.plans.config import BatchConfig, Sources
 from tallyhouse.schemas import (
     FILE_DROP_COLUMNS,
@@ -419,6 +420,22 @@ def daily_run(
     return spark.table(cfg.warehouse.region_table)
 
 
+def rerun_with_corrections(
+    spark: SparkSession, cfg: BatchConfig, sources: Sources, run_date: str | dt.date, corrections: DataFrame
+) -> DataFrame:
+    """Run a date again on its rows with ``corrections`` applied (see ``apply_corrections``).
+
+    All rules of the daily run hold: the gate is decided on the corrected
+    rows, and if it still fails, the warehouse stays as it was. The date's
+    quarantine is replaced by what is still rejected.
+    """
+    corrected = Sources(
+        orders=lambda session, day: apply_corrections(sources.orders(session, day), corrections, DATABASE),
+        drops=lambda session, day: apply_corrections(sources.drops(session, day), corrections, FILE),
+    )
+    return daily_run(spark, cfg, corrected, run_date)
+
+
 @dataclass
 class Backfill:
     failed_dates: list[str]

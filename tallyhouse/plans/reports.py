@@ -20,7 +20,7 @@ from tallyhouse.functions.numbers import lenient_decimal, lenient_int, repair_ne
 from tallyhouse.functions.text import is_null_sentinel
 from tallyhouse.operators import conform, customers, intake, quality, rollups
 from tallyhouse.operators import warehouse as wh
-from tallyhouse.plans.tables import TableFolder, fresh_run
+from tallyhouse.plans.tables import REGION_DAILY, REGION_PRODUCT_DAILY, TableFolder, fresh_run
 from tallyhouse.schemas import FILE_DROP_COLUMNS
 
 
@@ -266,6 +266,11 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.product_name_variants(t.orders, t.drops)
 
 
+def suspicious_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales priced far from their product's usual price, likely typing errors."""
+    return rollups.suspicious_prices(sales_fact(spark, tables_dir))
+
+
 def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region texts spelled several ways across both channels, with row counts per channel."""
     t = _tables(spark, tables_dir)
@@ -295,6 +300,11 @@ def revenue_by_customer_segment(spark: SparkSession, tables_dir: str) -> DataFra
     return customers.revenue_by_customer_segment(sales_fact(spark, tables_dir), _tables(spark, tables_dir).profiles)
 
 
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer rated by how recently, how often and for how much they bought."""
+    return customers.customer_value_scores(sales_fact(spark, tables_dir))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products that customers buy on the same day, and how much more often than chance."""
     return customers.products_bought_together(sales_fact(spark, tables_dir))
@@ -309,6 +319,12 @@ def sales_never_loaded(spark: SparkSession, tables_dir: str, max_reject_pct: flo
     return intake.sales_never_loaded(t.orders, t.drops, max_reject_pct)
 
 
+def incomplete_intake_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a channel delivered nothing, or far fewer or more rows than usual."""
+    t = _tables(spark, tables_dir)
+    return intake.incomplete_intake_days(t.orders, t.drops)
+
+
 def run_log(spark: SparkSession, tables_dir: str, max_reject_pct: float = 5.0) -> DataFrame:
     """What every stage of every date's daily run reports."""
     return intake.run_log(_summary(_tables(spark, tables_dir)), sales_fact(spark, tables_dir), max_reject_pct)
@@ -322,89 +338,84 @@ def monthly_sales_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.monthly_sales_statement(_tables(spark, tables_dir).region_product_daily)
 
 
-def _warehouse(spark: SparkSession, tables_dir: str):
-    tables, cfg = fresh_run(spark, tables_dir)
-    return tables, cfg, spark.table(cfg.warehouse.region_table), spark.table(cfg.warehouse.region_product_table)
-
-
 def trailing_revenue_by_region(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, days: int = 7
 ) -> DataFrame:
     """Revenue per region over the dates from ``as_of - days`` on (default: the last loaded date)."""
-    tables, _, region, _ = _warehouse(spark, tables_dir)
-    return wh.trailing_revenue_by_region(region, as_of or tables.latest_loaded_date(), days)
+    tables = _tables(spark, tables_dir)
+    return wh.trailing_revenue_by_region(tables.region_daily, as_of or tables.latest_loaded_date(), days)
 
 
 def top_products_since(spark: SparkSession, tables_dir: str, since: dt.date | None = None, k: int = 10) -> DataFrame:
     """Top products from ``since`` on (default: January 1 of the last loaded date's year)."""
-    tables, _, _, region_product = _warehouse(spark, tables_dir)
+    tables = _tables(spark, tables_dir)
     start = since or tables.latest_loaded_date().replace(month=1, day=1)
-    return wh.top_products_since(region_product, start, k)
+    return wh.top_products_since(tables.region_product_daily, start, k)
 
 
 def top_products_in_month(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, k: int = 10) -> DataFrame:
     """Top products for the month of ``as_of`` in every year (default: the month before the last loaded date's)."""
-    tables, _, _, region_product = _warehouse(spark, tables_dir)
+    tables = _tables(spark, tables_dir)
     previous_month = tables.latest_loaded_date().replace(day=1) - dt.timedelta(days=1)
-    return wh.top_products_in_month(region_product, as_of or previous_month, k)
+    return wh.top_products_in_month(tables.region_product_daily, as_of or previous_month, k)
 
 
 def revenue_on_date(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """Revenue of one warehouse date (default: the last loaded date), reading only its partition."""
-    tables, _, region, _ = _warehouse(spark, tables_dir)
-    return wh.revenue_on_date(region, day or tables.latest_loaded_date())
+    tables, cfg = fresh_run(spark, tables_dir)
+    return wh.revenue_on_date(spark.table(cfg.warehouse.region_table), day or tables.latest_loaded_date())
 
 
 def reconcile_partition(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """A loaded date's totals against the raw rows that arrived for it."""
-    tables, _, region, _ = _warehouse(spark, tables_dir)
+    tables = _tables(spark, tables_dir)
     d = day or tables.latest_loaded_date()
     raw = (
         tables.orders.where(F.col("run_date") == F.lit(d)).select(F.lit(1).alias("x"))
         .unionByName(tables.drops.where(F.col("drop_date") == F.lit(d)).select(F.lit(1).alias("x")))
         .agg(F.count(F.lit(1)).alias("raw_rows"))
     )
-    return wh.reconcile_partition(region, raw, d)
+    return wh.reconcile_partition(tables.region_daily, raw, d)
 
 
 def partition_fingerprint(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """Row count and revenue of one date in both warehouse tables."""
-    tables, cfg, region, region_product = _warehouse(spark, tables_dir)
+    tables = _tables(spark, tables_dir)
     d = day or tables.latest_loaded_date()
-    return wh.partition_fingerprint({cfg.warehouse.region: region, cfg.warehouse.region_product: region_product}, d)
+    return wh.partition_fingerprint({REGION_DAILY: tables.region_daily, REGION_PRODUCT_DAILY: tables.region_product_daily}, d)
 
 
 def warehouse_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates on which the two warehouse tables disagree."""
-    _, _, region, region_product = _warehouse(spark, tables_dir)
-    return wh.warehouse_consistency_check(region, region_product)
+    tables = _tables(spark, tables_dir)
+    return wh.warehouse_consistency_check(tables.region_daily, tables.region_product_daily)
 
 
 def daily_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue with a trailing seven-day mean and the change from the previous loaded date."""
-    _, _, region, _ = _warehouse(spark, tables_dir)
-    return wh.daily_revenue_trend(region)
+    tables = _tables(spark, tables_dir)
+    return wh.daily_revenue_trend(tables.region_daily)
 
 
 def warehouse_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every calendar day of the history: missing, loaded more than once, or ok."""
-    _, _, region, _ = _warehouse(spark, tables_dir)
-    return wh.warehouse_date_audit(region)
+    tables = _tables(spark, tables_dir)
+    return wh.warehouse_date_audit(tables.region_daily)
 
 
 def warehouse_gap_backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run dates with raw rows that the warehouse lacks or holds twice: what a backfill should rerun."""
-    tables, _, region, _ = _warehouse(spark, tables_dir)
+    tables = _tables(spark, tables_dir)
     raw = (
         tables.orders.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"))
         .unionByName(tables.drops.groupBy(F.col("drop_date").alias("run_date")).agg(F.count(F.lit(1)).alias("n")))
         .groupBy("run_date")
         .agg(F.sum("n").alias("raw_rows"))
     )
-    return wh.backfill_candidates(region, raw)
+    return wh.backfill_candidates(tables.region_daily, raw)
 
 
 def forecast_region_revenue(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
     """Per region, a daily revenue forecast for the weeks after the last loaded date."""
-    _, _, region, _ = _warehouse(spark, tables_dir)
-    return wh.forecast_region_revenue(region, horizon_days)
+    tables = _tables(spark, tables_dir)
+    return wh.forecast_region_revenue(tables.region_daily, horizon_days)

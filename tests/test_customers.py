@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.operators import customers, intake
+from tallyhouse.operators import customers, intake, rollups
 from tallyhouse.operators import warehouse as wh
 from tallyhouse.schemas import REGION_PRODUCT_DAILY_SCHEMA
 from tests import fixtures
@@ -89,3 +89,53 @@ def test_monthly_statement(spark):
     assert lines[1, None, None] == (4.0, 2, 2.0) and lines[3, None, None] == (8.0, 1, None)
     assert lines[1, "null", None] == lines[1, None, "Bolt"] == lines[1, "null", "Bolt"] == (4.0, None, 2.0)
     assert lines[1, "East", None] == (None, 2, None)
+
+
+def test_customer_value_scores(spark, fact):
+    """Sale 1 is seen on two run dates and counts once; customer 4's day and revenue are unknown."""
+    assert rows_of(customers.customer_value_scores(fact.selectExpr("*", "'csv' AS source_channel"))) == [
+        (1, day(1, 5), 2, 25.0, 2, 3, 4),
+        (2, day(3, 1), 2, 10.0, 3, 3, 2),
+        (3, day(3, 2), 1, 20.0, 4, 1, 3),
+        (4, None, 1, None, 1, 1, 1),
+    ]
+
+
+@pytest.mark.parametrize("ranges", [2, 3, 200])
+def test_scores_match_ranks(spark, monkeypatch, ranges):
+    """Many customers, a third of them alike: scores follow from counting the smaller values, however values are cut."""
+    monkeypatch.setattr(customers, "RANGES", ranges)
+    spent = {c: 7 if c % 3 == 0 else c * 37 % 101 for c in range(200)}
+    rows = [(day(5), "csv", str(c), c, 1, Decimal(v), day(1)) for c, v in spent.items()]
+    sales = spark.createDataFrame(
+        rows, "run_date date, source_channel string, txn_id string, customer_id long, quantity int, unit_price decimal(10,2), txn_date date"
+    )
+    found = {r["customer_id"]: r["revenue_score"] for r in customers.customer_value_scores(sales).collect()}
+    assert found == {c: 1 + 5 * sum(o < v for o in spent.values()) // len(spent) for c, v in spent.items()}
+
+
+def test_suspicious_prices(spark):
+    """Usual price 10.005; exactly three times a usual price is not listed, one cent more is."""
+    prices = [("Bolt", p) for p in ("10.00", "10.01", "30.01", "30.02", "3.33", "-1.00")] + [("Nut", p) for p in ("1.00", "1.00", "3.00", None)]
+    rows = [(day(5), "csv", str(i), name, 2, Decimal(p) if p else None) for i, (name, p) in enumerate([*prices, ("Saw", "0.00")])]
+    sales = spark.createDataFrame(
+        rows, "run_date date, source_channel string, txn_id string, product_name string, quantity int, unit_price decimal(10,2)"
+    )
+    found = [(r["txn_id"], r["usual_price"], r["revenue_effect"]) for r in rollups.suspicious_prices(sales).orderBy("txn_id").collect()]
+    assert found == [("10", None, None), ("4", 10.01, -13.36), ("5", 10.01, -22.02)]
+
+
+def test_incomplete_intake_days(spark):
+    """The file channel delivers 4 rows, nothing, 1 row, then 9; the database channel only one row on the first day."""
+    files = [(day(1, d),) for d, n in ((1, 4), (3, 1), (4, 9)) for _ in range(n)]
+    found = intake.incomplete_intake_days(
+        spark.createDataFrame([(day(1, 1),), (None,)], "run_date date"), spark.createDataFrame(files, "drop_date date")
+    )
+    assert rows_of(found.where("source_channel = 'csv'").drop("source_channel")) == [
+        (day(1, 1), 4, None, "ok"),
+        (day(1, 2), 0, 4.0, "missing"),
+        (day(1, 3), 1, 4.0, "low"),
+        (day(1, 4), 9, 2.5, "high"),
+    ]
+    assert found.where("source_channel = 'mysql' AND status = 'missing'").count() == 3
+    assert intake.incomplete_intake_days(spark.createDataFrame([], "run_date date"), spark.createDataFrame([], "drop_date date")).count() == 0

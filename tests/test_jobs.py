@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.channels import DATABASE, FILE
 from tallyhouse.operators import conform, intake, quality
+from tallyhouse.operators.corrections import CORRECTIONS
 from tallyhouse.plans import daily, merge
 from tallyhouse.plans.config import BatchConfig, Warehouse, archived_sources
 from tallyhouse.schemas import REGION_DAILY_SCHEMA, REGION_PRODUCT_DAILY_SCHEMA
@@ -127,6 +128,30 @@ def test_later_stages_refuse_rows_that_have_not_passed_the_gate(spark, setup, va
     assert _rows(spark.table(cfg.warehouse.region_table)) == before
 
 
+def test_corrected_rows_pass_the_gate(spark, setup):
+    """Correcting both copies of order 8 makes them duplicates; a correction without a match changes nothing."""
+    cfg, sources, _, _ = setup
+    cfg = dataclasses.replace(cfg, max_reject_pct=20.0)
+    before = _rows(spark.table(cfg.warehouse.region_table))
+    fixes = [
+        ("mysql", "5", "customer_id", "99"),
+        ("mysql", "6", "region", "East"),
+        ("mysql", "8", "region", "East"),
+        ("csv", "C-2", "cust_id", "5"),
+        ("csv", "c-3", "region", "North"),
+        ("mysql", "1", "no_such_column", "x"),
+    ]
+    with pytest.raises(daily.QualityGateFailed):
+        daily.rerun_with_corrections(spark, cfg, sources, BAD, spark.createDataFrame(fixes[4:], CORRECTIONS))
+    assert _rows(spark.table(cfg.warehouse.region_table)) == before
+    after = _rows(daily.rerun_with_corrections(spark, cfg, sources, BAD, spark.createDataFrame(fixes, CORRECTIONS)))
+    day = BAD.isoformat()
+    assert [r for r in after if r[4] == day] == [("East", 1.0, 1, 2, day), ("North", 131.0, 5, 4, day), ("South", 26.5, 8, 3, day), ("null", 8.0, 2, 1, day)]
+    assert [r for r in after if r[4] != day] == [r for r in before if r[4] != day]
+    rejects = {(r["source_channel"], r["reject_reason"]): r["rows"] for r in daily.read_quarantine(spark, cfg, BAD).collect()}
+    assert rejects == {("mysql", "duplicate_order_id"): 2, ("csv", "duplicate_txn_id"): 1}
+
+
 def test_empty_day_passes_and_clears_date(spark, setup):
     cfg, sources, _, _ = setup
     empty_day = dt.date(2026, 3, 1)
