@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, as a Voronoi join.
 
 Vectors are assigned to the nearest of a few pivots, queries and candidates
-alike. Small summaries of each cell (size, radius, distances of the vectors
-nearest to the pivot) bound the k-th best score of all queries of a cell from
-below, and the scores that a candidate can reach from above. Only candidates
-that can matter to a cell of queries are copied to it, packed into blocks;
-each block then meets the cell's queries in one matrix product.
+alike. A query is its pivot plus at most the radius of the cell's queries, so
+its score with a candidate is the pivot's score give or take the radius times
+the candidate's length. The best of these lower bounds tell what the k-th
+match of every query in a cell scores at least. Whole cells of candidates, and
+then single ones, that can't reach it are left out; the others are copied to
+the cell of queries, packed into blocks, and each block meets the cell's
+queries in one matrix product. A cell's blocks are dealt over several tasks.
 
 Components are scaled and rounded down to whole numbers first, so scores are
 exact integers. Vectors that are null, hold a null or non-finite component, or
@@ -29,6 +31,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.store import saved
 
 PIVOTS = 16
+#: Pivots are chosen among so many vectors.
+SAMPLE = 1024
+#: The blocks of a cell are dealt over so many tasks, each of which gets the cell's queries.
+PIECES = 8
 BLOCK = 4096
 SAFE = 1e-6
 PACKED = "cell int, ids binary, vectors binary"
@@ -36,10 +42,18 @@ PACKED = "cell int, ids binary, vectors binary"
 
 @dataclass(frozen=True)
 class Cells:
-    """Pivots, and per pair of query cell and candidate cell the distance from the pivot that a useful candidate has."""
+    """Pivots, the radius of each cell's queries, the score that their k-th matches reach, and which cells of candidates can reach it."""
 
     pivots: np.ndarray
-    needed: np.ndarray
+    radius: np.ndarray
+    least: np.ndarray
+    within_reach: np.ndarray
+
+    def needed(self, cell: int, v: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Places of the candidates in ``v``, of the cells ``own``, that can matter to a cell of queries."""
+        at = np.flatnonzero(self.within_reach[cell, own])
+        near = v[at]
+        return at[near @ self.pivots[cell] + self.radius[cell] * np.sqrt((near**2).sum(1)) >= self.least[cell]]
 
 
 def quantised(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
@@ -74,29 +88,52 @@ def _with_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return rows.mapInArrow(assign, "id long, v array<bigint>, is_query boolean, cell int, distance double")
 
 
+def far_apart(v: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` different rows of ``v``, each as far as possible from those before it."""
+    chosen, apart = [0], ((v - v[0]) ** 2).sum(1)
+    while len(chosen) < n and apart.max() > 0:
+        chosen.append(int(apart.argmax()))
+        apart = np.minimum(apart, ((v - v[chosen[-1]]) ** 2).sum(1))
+    return v[chosen]
+
+
+def _lower_bounds(pivots: np.ndarray, radius: np.ndarray, k: int):
+    """The ``k + 1`` ids of each batch with the best lower bounds for each cell of queries."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, v = batch.column("id").to_numpy(), _matrix(batch, "v")
+            length = np.sqrt((v**2).sum(1))
+            for cell in np.flatnonzero(radius >= 0):
+                low = v @ pivots[cell] - radius[cell] * length
+                order = np.lexsort((-low, ids))
+                first = order[np.unique(ids[order], return_index=True)[1]]
+                best = first[np.argsort(-low[first])[: k + 1]]
+                values = [np.full(len(best), cell, np.int32), ids[best], low[best]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in values], ["cell", "id", "low"])
+
+    return bound
+
+
 def _bounds(rows: DataFrame, pivots: np.ndarray, k: int) -> Cells:
-    """What each cell of queries needs of each cell of candidates, from one summary row per cell."""
+    """What each cell of queries needs, from one summary row per cell."""
     n = len(pivots)
-    queries = rows.where("is_query").groupBy("cell").agg(F.max("distance").alias("radius")).collect()
-    nearest = rows.groupBy("cell", "id").agg(F.min("distance").alias("distance"))
-    near = nearest.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))).where(F.col("rank") <= k + 1)
-    radius = np.full(n, -np.inf)
-    for r in queries:
-        radius[r["cell"]] = r["radius"]
-    size, inner = np.sqrt((pivots**2).sum(1)), pivots @ pivots.T
-    reach = size + radius
-    sure: list[dict[int, float]] = [{} for _ in range(n)]
-    spread = np.maximum(radius, 0)
-    for r in near.select("cell", "id", "distance").collect():
-        low = inner[:, r["cell"]] - spread * size[r["cell"]] - (size + spread) * r["distance"]
-        for i in range(n):
-            sure[i][r["id"]] = max(low[i], sure[i].get(r["id"], -np.inf))
-    threshold = np.array([sorted(x.values(), reverse=True)[k] if len(x) > k else -np.inf for x in sure])
-    with np.errstate(invalid="ignore", divide="ignore"):
-        needed = (threshold[:, None] - inner - radius[:, None] * size) / reach[:, None] - SAFE
-    needed[reach == 0] = -np.inf
-    needed[np.isneginf(radius)] = np.inf
-    return Cells(pivots, np.where(np.isnan(needed), -np.inf, needed))
+    radius, spread = np.full(n, -np.inf), np.zeros(n)
+    for r in rows.groupBy("cell").agg(F.max(F.when(F.col("is_query"), F.col("distance"))).alias("queries"), F.max("distance").alias("all")).collect():
+        spread[r["cell"]] = r["all"]
+        if r["queries"] is not None:
+            radius[r["cell"]] = r["queries"]
+    lows = rows.select("id", "v").mapInArrow(_lower_bounds(pivots, radius, k), "cell int, id long, low double")
+    best = Window.partitionBy("cell").orderBy(F.desc("low"), "id")
+    ranked = lows.groupBy("cell", "id").agg(F.max("low").alias("low")).withColumn("rank", F.row_number().over(best))
+    least = np.where(radius >= 0, -np.inf, np.inf)
+    for r in ranked.where(F.col("rank") == k + 1).collect():
+        least[r["cell"]] = r["low"] - SAFE * (1 + abs(r["low"]))
+    size, reach = np.sqrt((pivots**2).sum(1)), np.maximum(radius, 0)
+    highest = pivots @ pivots.T + size[:, None] * spread + reach[:, None] * (size + spread)
+    return Cells(pivots, reach, least, highest >= least[:, None])
 
 
 def _packed(rows: DataFrame, cells: Cells | None) -> DataFrame:
@@ -114,11 +151,11 @@ def _packed(rows: DataFrame, cells: Cells | None) -> DataFrame:
             if not batch.num_rows:
                 continue
             ids, own = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64), batch.column("cell").to_numpy()
-            v, distance = _matrix(batch, "v"), batch.column("distance").to_numpy()
+            v = _matrix(batch, "v")
             for cell in range(len(cells.pivots)) if cells else np.unique(own):
-                chosen = distance >= cells.needed[cell, own] if cells else own == cell
-                for start in range(0, int(chosen.sum()), BLOCK):
-                    at = np.flatnonzero(chosen)[start : start + BLOCK]
+                chosen = cells.needed(cell, v, own) if cells else np.flatnonzero(own == cell)
+                for start in range(0, len(chosen), BLOCK):
+                    at = chosen[start : start + BLOCK]
                     waiting.setdefault(int(cell), []).append((ids[at], v[at]))
                     if sum(len(x) for x, _ in waiting[int(cell)]) >= BLOCK:
                         yield block(int(cell))
@@ -167,14 +204,16 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, key: str = "id", v
     """
     marked = vectors.select(F.col(key), F.col(vector), F.coalesce(is_query, F.lit(False)).alias("is_query")).where(F.col(key).isNotNull())
     rows = quantised(marked, key, vector, scale)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").collect()
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()
     if not sample:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, match_id long, score long")
-    pivots = np.unique(np.array([r[0] for r in sample], np.float64), axis=0)
+    pivots = far_apart(np.array([r[0] for r in sample], np.float64), PIVOTS)
     placed = saved(_with_cells(rows, pivots), "cells")
     cells = _bounds(placed, pivots, k)
     queries = _packed(placed.where("is_query"), None).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
-    met = queries.join(_packed(placed, cells), "cell").select("q_ids", "q_vectors", "ids", "vectors")
+    queries = queries.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
+    blocks = _packed(placed, cells).withColumn("piece", F.pmod(F.xxhash64("ids"), F.lit(PIECES)).cast("int"))
+    met = queries.join(blocks, ["cell", "piece"]).select("q_ids", "q_vectors", "ids", "vectors")
     found = met.mapInArrow(_best(k), "query_id long, match_id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "match_id", "score")

@@ -25,6 +25,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import lru_cache
 from hashlib import sha256
 
@@ -35,6 +36,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.store import saved
 
+#: Says that a revisit's payload equals the one it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SMALLEST_SHARED = 100
 SLICES = 64
 BLOCK_LINES = 1000
@@ -59,17 +62,23 @@ def _header(fields: dict[str, object]) -> bytes:
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None) + "\r\n").encode()
 
 
-def record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One compressed WARC record; a revisit names the page that holds its payload and keeps the payload's length."""
+def record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One compressed WARC record; a revisit names the page that holds its payload and keeps the payload's length.
+
+    ``date`` is the time of writing in UTC, like ``2026-01-02T03:04:05Z``.
+    """
     stored = payload if refers_to is None else b""
     head = _header(
         {
             "WARC-Type": "response" if refers_to is None else "revisit",
             "WARC-Record-ID": f"<urn:page:{page}>",
+            "WARC-Date": date,
+            "WARC-Profile": None if refers_to is None else SAME_PAYLOAD,
             "WARC-Target-URI": " ".join(url.split()),
             "WARC-Payload-Digest": f"sha256:{digest}",
             "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
             "X-Payload-Length": len(payload),
+            "Content-Type": "text/html; charset=utf-8",
             "Content-Length": len(stored),
         }
     )
@@ -108,6 +117,7 @@ def with_first_copies(pages: DataFrame) -> DataFrame:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes a record for every page (``page_id``, ``url``, ``html``) and returns the place of each."""
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _folder(folder)
@@ -117,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 places = []
                 for page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    packed = record(page, url or "", (html or "").encode(), digest, refers_to)
+                    packed = record(page, url or "", (html or "").encode(), digest, refers_to, date)
                     out.write(packed)
                     places.append((url_key(url or ""), page, digest, name, at, len(packed)))
                     at += len(packed)

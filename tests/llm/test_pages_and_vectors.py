@@ -86,3 +86,36 @@ def test_repeated_vectors_take_one_rank(spark):
         best = sorted({(-int(own @ v), i) for j, own in whole if j == q for i, v in whole if i != q})[:7]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert found == want
+
+
+def test_clustered_vectors_are_mostly_skipped(spark):
+    """Ten tight groups: the matches equal brute force, and few candidates are copied to each cell of queries."""
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(10, 16))
+    v = centres[np.arange(3000) % 10] + 0.02 * draw.normal(size=(3000, 16))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, vector array<double>").repartition(4)
+    is_query = F.col("id") % 100 < 10
+    found = {tuple(r) for r in knn.top_matches(table, is_query, k=5).collect()}
+    whole, want = np.floor(64 * v).astype(int), set()
+    for q in (i for i in range(3000) if i % 100 < 10):
+        scores = whole @ whole[q]
+        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:5]
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert found == want
+    rows = knn.quantised(table.withColumn("is_query", is_query), "id", "vector", 64)
+    pivots = knn.far_apart(np.array([r["v"] for r in rows.limit(500).collect()], float), knn.PIVOTS)
+    cells = knn._bounds(knn._with_cells(rows, pivots), pivots, 5)
+    own = knn._nearest(whole.astype(float), pivots)[0]
+    copied = sum(len(cells.needed(c, whole.astype(float), own)) for c in range(len(pivots)))
+    assert copied < 0.3 * len(pivots) * len(v)
+
+
+def test_records_have_the_mandatory_fields():
+    digest = hashlib.sha256(b"<p>").hexdigest()
+    response, payload = warc.parse_record(warc.record(1, "http://a.net/", b"<p>", digest, None, "2026-01-02T03:04:05Z"))
+    revisit, nothing = warc.parse_record(warc.record(2, "http://a.net/", b"<p>", digest, 1, "2026-01-02T03:04:05Z"))
+    for fields in (response, revisit):
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "Content-Type"} <= set(fields)
+        assert fields["WARC-Date"] == "2026-01-02T03:04:05Z"
+    assert "WARC-Profile" not in response and revisit["WARC-Profile"].endswith("/revisit/identical-payload-digest")
+    assert (payload, nothing) == (b"<p>", b"")
