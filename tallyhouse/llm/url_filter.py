@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.store import saved
+from tallyhouse.llm.store import saved, unused_name
 
 #: Characters with a symbol of their own, from 1; a 9 stands for any digit. 0 is any other, START precedes the text.
 ALPHABET = string.ascii_lowercase + "9./-"
@@ -100,21 +100,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``url_score``, replacing columns of these names."""
     host, path = url_parts(F.col(url))
     split = pages.withColumns({"host": host, "path": path})
-    ruled = split.withColumn("_fit", longest_rule(F.col("host"), F.col("path"), rules))
-    ruled = ruled.withColumn("_grams", spelling(F.col("host"), F.col("path")))
-    known = ruled.where("_fit is not null").select(F.col("_fit.verdict").alias("verdict"), F.col("_grams").alias("grams"))
-    ratios = F.broadcast(saved(log_ratios(known), "url-model"))
+    fit, spelled, model = (unused_name(split, x) for x in ("_fit", "_grams", "_ratios"))
+    ruled = split.withColumn(fit, longest_rule(F.col("host"), F.col("path"), rules))
+    ruled = ruled.withColumn(spelled, spelling(F.col("host"), F.col("path")))
+    known = ruled.where(F.col(fit).isNotNull()).select(F.col(f"{fit}.verdict").alias("verdict"), F.col(spelled).alias("grams"))
+    ratios = F.broadcast(saved(log_ratios(known), "url-model").withColumnRenamed("ratios", model))
 
     def scored(df: DataFrame, grams: str) -> DataFrame:
         size = F.greatest(F.size(grams), F.lit(1))
         with_model = df.crossJoin(ratios)  # a single row
-        total = F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.col("ratios")[g])
-        return with_model.withColumn("url_score", total / size).drop("ratios")
+        total = F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.col(model)[g])
+        return with_model.withColumn("url_score", total / size).drop(model)
 
     by = {v: F.when(F.col("verdict") == v, F.col("url_score")) for v in (ALLOW, BLOCK)}
     spread = {v: F.coalesce(F.stddev_pop(x), F.lit(0.0)) + 1e-6 for v, x in by.items()}
     middle = (F.avg(by[ALLOW]) * spread[BLOCK] + F.avg(by[BLOCK]) * spread[ALLOW]) / (spread[ALLOW] + spread[BLOCK])
     threshold = scored(known, "grams").agg(middle.alias("threshold")).first()[0]
     by_method = F.when(F.col("url_score") >= F.lit(threshold), ALLOW).otherwise(BLOCK) if threshold is not None else F.lit(ALLOW)
-    judged = scored(ruled, "_grams").withColumns({"rule": F.col("_fit.rule"), "verdict": F.coalesce(F.col("_fit.verdict"), by_method)})
-    return judged.drop("_fit", "_grams")
+    judged = scored(ruled, spelled).withColumns({"rule": F.col(f"{fit}.rule"), "verdict": F.coalesce(F.col(f"{fit}.verdict"), by_method)})
+    return judged.drop(fit, spelled)

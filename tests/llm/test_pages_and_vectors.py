@@ -51,6 +51,12 @@ def test_url_rules_and_odd_urls(spark):
     assert url_filter.judge_urls(rows.limit(0), RULES).isEmpty()
 
 
+def test_url_verdicts_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([("http://a.net/x", "1", "2", "3", "4")], "url string, _fit string, _grams string, ratios string, _ratios string")
+    found = url_filter.judge_urls(rows, RULES).first()
+    assert (found["_fit"], found["_grams"], found["ratios"], found["_ratios"], found["rule"]) == ("1", "2", "3", "4", "net/")
+
+
 def test_url_spelling_decides_where_no_rule_fits(spark):
     good, bad = [f"http://example.net/en/garden-{i}" for i in range(60)], [f"http://x{i}.net/zzqq-xxkk-{i}" for i in range(60)]
     tried = ["http://other.org/garden-7", "http://other.org/zzqq-xxkk-7"]
