@@ -34,6 +34,8 @@ ANCHORS = 512
 CANDIDATES = 8192
 #: Pairs of blocks that a task holds in memory.
 BLOCKS_AT_ONCE = 4
+#: Blocks of candidates are dealt into at most so many groups. Each group gets one copy of every anchor.
+GROUPS = 128
 #: Anchors are grouped by at most so many comparisons of two components.
 MOST_BITS = 16
 
@@ -151,12 +153,21 @@ def _solve(k: int, share: tuple[int, int] | None):
     return run
 
 
+def block_pairs(blocks: DataFrame, packs: DataFrame) -> DataFrame:
+    """Every block of anchors (columns ``a_...``) beside every block of candidates.
+
+    They meet in a shuffle: the copies of all anchors are too many for one process.
+    """
+    last = packs.agg(F.max("piece")).first()[0] or 0
+    group = F.explode(F.sequence(F.lit(0), F.lit(min(last, GROUPS - 1)))).alias("group")
+    copies = blocks.select(*[F.col(x).alias(f"a_{x}") for x in ("id", "label", "v", "positives")], group)
+    return copies.join(packs.withColumn("group", F.col("piece") % GROUPS).hint("merge"), "group")
+
+
 def _search(anchors: DataFrame, packs: DataFrame, k: int, share: tuple[int, int] | None = None) -> DataFrame:
     """The ``k`` best matches per anchor and window, over all blocks of candidates."""
     blocks = _packed(_near_blocks(saved(anchors, "anchors")), {"id": "i8", "label": "i8", "v": "f8", "positives": "f8"})
-    last = packs.agg(F.max("piece")).first()[0] or 0
-    every = F.explode(F.sequence(F.lit(0), F.lit(last))).alias("piece")
-    met = blocks.select(*[F.col(x).alias(f"a_{x}") for x in ("id", "label", "v", "positives")], every).join(packs, "piece")
+    met = block_pairs(blocks, packs)
     with rows_per_batch(packs.sparkSession, BLOCKS_AT_ONCE):
         found = saved(met.mapInArrow(_solve(k, share), "anchor long, window long, id long, score long"), "found")
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "id")

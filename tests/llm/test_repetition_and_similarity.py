@@ -110,6 +110,15 @@ def test_hard_negatives_match_all_pairs(spark):
     assert hard_negatives.mine(table.limit(0), F.col("id") % 10 == 0).collect() == []
 
 
+def test_blocks_meet_without_a_copy_of_all_anchors_in_one_process(spark):
+    """Small blocks too: by size alone Spark would broadcast them after they were copied for every group."""
+    blocks = spark.range(3).selectExpr("id", "id AS label", "id AS v", "id AS positives")
+    packs = spark.range(300).selectExpr("id", "CAST(id AS INT) AS piece")
+    met = hard_negatives.block_pairs(blocks, packs)
+    assert sorted((r["a_id"], r["piece"]) for r in met.collect()) == [(a, p) for a in range(3) for p in range(300)]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tree_bounds_spare_most_scores_of_close_anchors():
     rng = np.random.default_rng(4)
     anchors = np.floor(256 * (rng.normal(size=32) + rng.normal(size=(200, 32)) / 100))
