@@ -19,30 +19,31 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.lexicon import Lexicon, compile_lexicon
-from tallyhouse.llm.store import with_fields
+from tallyhouse.llm.store import saved_texts, with_fields
 
 #: How the vocabulary was trained to cut text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: White space beside a space: there a space does not always start a word.
 MIXED_SPACE = re.compile(r"\s | \s| $")
 LEXICON_WORDS = 150_000
-#: The lexicon's words are counted in about so many documents, drawn evenly. Words it lacks are merged.
-LEXICON_DOCUMENTS = 20_000
 LONGEST_WORD = 32
-COUNTED_WORDS = 1_000_000
-CACHED_WORDS = 200_000
+#: Different words that a task counts before it hands the counts on.
+COUNTED_WORDS = 400_000
+CACHED_WORDS = 400_000
 #: Words of more bytes are merged with a queue.
 SHORT_WORD = 64
+#: Shorter words are merged many at a time, those of about equal length together.
+WIDTHS = (0, 6, 9, 13, 20, 32)
 GROUP_CHARS = 3_000_000
 
 
@@ -95,6 +96,62 @@ class Vocabulary:
                 ranks[i] = rank_of((ids[i], ids[i + 1]), none)
         return ids
 
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mergeable pairs as ascending numbers, and their ranks."""
+        pairs = np.array([(a << 32) | b for a, b in self.ranks] + [np.iinfo(np.int64).max], np.int64)
+        order = pairs.argsort()
+        return pairs[order], np.array([*self.ranks.values(), len(self.merged)], np.int32)[order]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, ranks = self._pairs
+        wanted = (left.astype(np.int64) << 32) | right
+        at = pairs.searchsorted(wanted)
+        return np.where(pairs[at] == wanted, ranks[at], len(self.merged)).astype(np.int32)
+
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """The packed token ids of many words, equal to those of ``merge``."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        packed = [b""] * len(words)
+        for shorter, width in pairwise(WIDTHS):
+            at = np.flatnonzero((lengths > shorter) & (lengths <= width))
+            if len(at):
+                ids, count = self._merge_block(b"".join([words[i].ljust(width, b"\0") for i in at]), lengths[at], width)
+                flat, ends = ids.tobytes(), 4 * count
+                for row, (i, end) in enumerate(zip(at.tolist(), ends.tolist(), strict=True)):
+                    start = 4 * width * row
+                    packed[i] = flat[start : start + end]
+        for i in np.flatnonzero(lengths > WIDTHS[-1]).tolist():
+            packed[i] = np.array(self.merge(words[i]), "<u4").tobytes()
+        return packed
+
+    def _merge_block(self, letters: bytes, count: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words padded to ``width`` bytes, one row each, and how many of them count."""
+        none, places = len(self.merged), np.arange(width)
+        merged = np.array([*self.merged, 0], np.int32)
+        ids = np.array(self.byte_ids, np.int32)[np.frombuffer(letters, np.uint8)].reshape(-1, width)
+        ids[places >= count[:, None]] = -1
+        ranks = np.full(ids.shape, none, np.int32)
+        ranks[:, :-1] = self._ranks_of(ids[:, :-1], ids[:, 1:])
+        done, count, rows = np.empty(ids.shape, "<u4"), count.copy(), np.arange(len(ids))
+        while len(rows):
+            at = ranks.argmin(1)
+            lowest = ranks[np.arange(len(rows)), at]
+            open_ = lowest < none
+            done[rows[~open_]] = ids[~open_]
+            rows, ids, ranks, at, lowest = rows[open_], ids[open_], ranks[open_], at[open_], lowest[open_]
+            count[rows] -= 1
+            line, moved = np.arange(len(rows)), places[:-1] >= at[:, None] + 1
+            ids[:, :-1] = np.where(moved, ids[:, 1:], ids[:, :-1])
+            ranks[:, :-1] = np.where(moved, ranks[:, 1:], ranks[:, :-1])
+            ids[:, -1], ranks[:, -1] = -1, none
+            ids[line, at] = merged[lowest]
+            ranks[line, at] = self._ranks_of(ids[line, at], ids[line, np.minimum(at + 1, width - 1)])
+            inner = np.flatnonzero(at)
+            before = at[inner] - 1
+            ranks[inner, before] = self._ranks_of(ids[inner, before], ids[inner, before + 1])
+        return done, count
+
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a queue of pairs, for words of any length."""
         end = len(ids)
@@ -123,16 +180,15 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.packed = [np.array([i], "<u4").tobytes() for i in range(len(vocabulary.tokens))]
         self.chunks: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> None:
         """Adds the packed ids of new chunks, each a run of whole words."""
         cut = [[x] if x.removeprefix(" ").isalpha() else WORDS.findall(x) for x in chunks]
         spelled = [w.encode("utf-8") for words in cut for w in words]
-        packed, merge = self.packed, self.vocabulary.merge
         numbers = self.lexicon.numbers(spelled).tolist()
-        ids = iter([self.lexicon.output(n) if n >= 0 else b"".join([packed[i] for i in merge(w)]) for w, n in zip(spelled, numbers, strict=True)])
+        merged = iter(self.vocabulary.merge_all([w for w, n in zip(spelled, numbers, strict=True) if n < 0]))
+        ids = iter([self.lexicon.output(n) if n >= 0 else next(merged) for n in numbers])
         self.chunks.update((x, b"".join(islice(ids, len(words)))) for x, words in zip(chunks, cut, strict=True))
 
     @staticmethod
@@ -175,7 +231,7 @@ def shared_encoder(vocabulary: Vocabulary, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words between spaces in about ``LEXICON_DOCUMENTS`` documents (all, if fewer)."""
+    """The most frequent words between spaces over all documents: at most ``words``, and of equally frequent ones all or none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -192,9 +248,12 @@ def frequent_words(docs: DataFrame, text: str = "text", words: int = LEXICON_WOR
                     seen.clear()
         yield counted()
 
-    drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(max(docs.count(), 1))) < LEXICON_DOCUMENTS)
-    counts = drawn.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r[0] for r in counts.orderBy(F.desc("n"), "word").limit(words).select("word").collect()]
+    counts = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = saved_texts(counts, "word-counts")
+    at_least = F.sum("words").over(Window.orderBy(F.desc("n")))
+    few = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("at_least", at_least).where(F.col("at_least") <= words)
+    least = few.agg(F.min("n")).first()[0]
+    return [r[0] for r in counts.where(F.col("n") >= least).select("word").collect()] if least else []
 
 
 def share_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", words: int = LEXICON_WORDS) -> str:

@@ -101,6 +101,21 @@ def test_tokens_equal_the_library_and_decode_again(spark):
 
 
 # The credentials below are made up for the tests.
+def test_frequent_words_are_counted_in_every_document(spark):
+    word = "translate(CAST(id AS STRING), '0123456789', 'abcdefghij')"
+    docs = spark.range(30_000).selectExpr(f"concat('and ', {word}, if(id < 5, ' or', '')) AS text")
+    assert len(bpe.frequent_words(docs)) == 30_002
+    assert sorted(bpe.frequent_words(docs, words=10)) == ["and", "or"]
+    assert bpe.frequent_words(docs.limit(0)) == []
+
+
+def test_words_merged_together_get_the_ids_of_single_ones():
+    vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = np.random.default_rng(5)
+    words = [rng.choice(list(b" aehinorst\0\xc3\xa9"), n).astype(np.uint8).tobytes() for n in range(80) for _ in range(20)]
+    assert vocabulary.merge_all(words) == [np.array(vocabulary.merge(w), "<u4").tobytes() for w in words]
+
+
 def test_secrets_are_found_once_per_blob_and_masked(spark, tmp_path):
     token, access = "token = 'abcdef123456'", "AKIA" + "A1B2C3D4E5F6G7H8"
     texts = [f"é {token} end", f"é {token} end", f"{access} and {'ab' * 16}", "token=short", *ODD]
