@@ -103,3 +103,12 @@ def test_transaction_dedup_never_repeats_a_key(spark, tmp_path):
     keys = [(r["drop_date"], r["txn_id"]) for r in rows]
     assert len(keys) == len(set(keys))
     assert set(keys) == {(r["drop_date"], r["txn_id"]) for r in drops.collect() if r["txn_id"] is not None}
+
+
+def test_kept_rows_are_spread_by_date_not_by_landed_file(spark, tmp_path):
+    landing, ckpt = str(tmp_path / "landing"), tmp_path / "ckpt"
+    fixtures.drops(spark).repartition(8).write.parquet(landing)
+    jobs.dedupe_transactions(spark, landing, str(tmp_path / "out"), str(ckpt)).awaitTermination()
+    kept = list((tmp_path / "ckpt-arrived").glob("drop_date=*/*/*.parquet"))
+    assert len(kept) == 1
+    assert spark.read.parquet(str(tmp_path / "ckpt-arrived")).count() == fixtures.drops(spark).count()
