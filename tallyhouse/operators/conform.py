@@ -79,10 +79,10 @@ def dedupe_by_key(fact: DataFrame, keys: tuple[str, ...] = FACT_KEY, order: tupl
     """One row per key: the first in ``order``, NULLs last, text by code point.
 
     A NULL key is one key. Implemented as a grouped ``min`` over an ordering
-    struct, so repeated keys are combined map-side before the shuffle.
+    struct. Such a group is sorted, so rows are dealt by key first and sorted once.
     """
     columns = fact.columns
-    grouped = fact.groupBy(*keys).agg(F.expr(f"min({nulls_last_key_sql(order)})").alias("_first"))
+    grouped = fact.repartition(*keys).groupBy(*keys).agg(F.expr(f"min({nulls_last_key_sql(order)})").alias("_first"))
     position = {name: i for i, name in enumerate(order)}
     return grouped.selectExpr(*[f"_first.v{position[c]} AS {ident(c)}" if c in position else ident(c) for c in columns])
 

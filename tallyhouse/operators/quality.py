@@ -11,10 +11,10 @@ Every raw row gets exactly one status per run date:
 * ``valid`` - the key occurs exactly once.
 
 Duplicates are found with one grouped aggregation per (date, key) instead of a
-count-and-join or a window: the partial aggregate collapses repeated keys in
-every map task before the shuffle, so a key carried by a large share of rows
-never lands whole in one task, and the representative copy (first in the
-channel's column order, NULLs last) falls out of the same ``min``. Rows failing
+count-and-join or a window; the representative copy (first in the channel's
+column order, NULLs last) falls out of the same ``min``. Nearly all keys occur
+once, so rows are dealt by (date, key) before they are grouped: a task's memory
+follows its share of the keys, not the size of the file it reads. Rows failing
 the null check never enter that shuffle, so NULL keys cannot pile up in one
 partition.
 """
@@ -73,6 +73,11 @@ def null_rejects(df: DataFrame, channel: Channel) -> DataFrame:
     return df.where(null_rule_sql(channel)).selectExpr("*", f"{literal(NULL_REQUIRED)} AS {REJECT_REASON}")
 
 
+def _dealt_by_key(df: DataFrame, channel: Channel) -> DataFrame:
+    """Rows passing the null check, those of one date and key together."""
+    return passing_rows(df, channel).repartition(channel.date_column, channel.key_column)
+
+
 def key_groups(df: DataFrame, channel: Channel) -> DataFrame:
     """One row per (date, key) among rows passing the null check.
 
@@ -81,7 +86,7 @@ def key_groups(df: DataFrame, channel: Channel) -> DataFrame:
     Output columns: the channel's source columns, its date column, ``copies``.
     """
     order = channel.order_columns
-    grouped = passing_rows(df, channel).groupBy(channel.date_column, channel.key_column).agg(
+    grouped = _dealt_by_key(df, channel).groupBy(channel.date_column, channel.key_column).agg(
         F.expr("count(1)").alias(COPIES), F.expr(f"min({nulls_last_key_sql(order)})").alias("_first")
     )
     position = {name: i for i, name in enumerate(order)}
@@ -109,7 +114,7 @@ def unique_key_rows(df: DataFrame, channel: Channel) -> DataFrame:
     """
     columns = df.columns
     others = [c for c in columns if c not in (channel.date_column, channel.key_column)]
-    grouped = passing_rows(df, channel).groupBy(channel.date_column, channel.key_column).agg(
+    grouped = _dealt_by_key(df, channel).groupBy(channel.date_column, channel.key_column).agg(
         F.expr("count(1)").alias(COPIES), *[F.expr(f"first({ident(c)})").alias(c) for c in others]
     )
     return grouped.where(f"{COPIES} = 1").select(*columns)
