@@ -141,8 +141,7 @@ def customer_value_scores(fact: DataFrame) -> DataFrame:
         with_revenue(fact)
         .where("txn_id IS NOT NULL")
         .groupBy("source_channel", "txn_id")
-        .agg(F.expr(f"max_by(named_struct('customer_id', customer_id, 'txn_date', txn_date, 'revenue', {REVENUE}), run_date)").alias("sale"))
-        .select("sale.*")
+        .agg(*[F.expr(f"max_by({x}, run_date)").alias(x) for x in ("customer_id", "txn_date", REVENUE)])
     )
     per_customer = (
         latest.where("customer_id IS NOT NULL")

@@ -139,3 +139,9 @@ def test_incomplete_intake_days(spark):
     ]
     assert found.where("source_channel = 'mysql' AND status = 'missing'").count() == 3
     assert intake.incomplete_intake_days(spark.createDataFrame([], "run_date date"), spark.createDataFrame([], "drop_date date")).count() == 0
+
+
+def test_latest_sales_are_found_without_sorting(spark, fact):
+    scores = customers.customer_value_scores(fact.selectExpr("*", "'csv' AS source_channel"))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
