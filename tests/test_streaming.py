@@ -112,3 +112,13 @@ def test_kept_rows_are_spread_by_date_not_by_landed_file(spark, tmp_path):
     kept = list((tmp_path / "ckpt-arrived").glob("drop_date=*/*/*.parquet"))
     assert len(kept) == 1
     assert spark.read.parquet(str(tmp_path / "ckpt-arrived")).count() == fixtures.drops(spark).count()
+
+
+def test_a_date_of_results_is_not_scattered_over_files(spark, tmp_path):
+    """However many tasks work a date out, few files hold it; the other date loses its rows."""
+    path, dates = str(tmp_path / "out"), [fixtures.RUN, DAY2]
+    jobs._overwrite_dates(_drops(spark).repartition(8), path, FILE.date_column, dates)
+    assert [len(list((tmp_path / "out").glob(f"drop_date={day}/*.parquet"))) for day in dates] == [1, 1]
+    jobs._overwrite_dates(fixtures.drops(spark).repartition(8), path, FILE.date_column, dates)
+    assert spark.read.parquet(path).where(F.col(FILE.date_column) == F.lit(DAY2)).isEmpty()
+    assert spark.read.parquet(path).count() == fixtures.drops(spark).count()
