@@ -122,3 +122,17 @@ def test_a_date_of_results_is_not_scattered_over_files(spark, tmp_path):
     jobs._overwrite_dates(fixtures.drops(spark).repartition(8), path, FILE.date_column, dates)
     assert spark.read.parquet(path).where(F.col(FILE.date_column) == F.lit(DAY2)).isEmpty()
     assert spark.read.parquet(path).count() == fixtures.drops(spark).count()
+
+
+def test_a_batch_is_worked_out_in_partitions_of_bounded_size(spark, tmp_path):
+    """The settings hold for the stream's work alone, not for the session that started it."""
+    seen, before = {}, {name: spark.conf.get(name, None) for name in jobs.PARTITIONING}
+    fixtures.drops(spark).write.parquet(str(tmp_path / "landing"))
+    stream = jobs.channel_stream(spark, FILE, str(tmp_path / "landing"))
+
+    def process(batch, dates):
+        seen.update({name: batch.sparkSession.conf.get(name) for name in jobs.PARTITIONING})
+
+    jobs._run(FILE, stream, process, str(tmp_path / "ckpt"), True).awaitTermination()
+    assert seen == jobs.PARTITIONING
+    assert {name: spark.conf.get(name, None) for name in jobs.PARTITIONING} == before
