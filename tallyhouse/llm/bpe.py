@@ -18,7 +18,7 @@ import re
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import islice, pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.lexicon import Lexicon, compile_lexicon
 from tallyhouse.llm.store import saved_texts, with_fields
+from tallyhouse.llm.worker_memory import memory_of
 
 #: How the vocabulary was trained to cut text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -224,10 +225,12 @@ class Encoder:
         yield from self._encode_group(group)
 
 
-@lru_cache(1)
 def shared_encoder(vocabulary: Vocabulary, lexicon: str) -> Encoder:
-    """The encoder of a worker process, which keeps what it has learned for the next tasks."""
-    return Encoder(vocabulary, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
+    """The encoder of a worker process, which keeps what it has learned for the next tasks with this lexicon."""
+    kept = memory_of(("encoder", lexicon))
+    if not kept:
+        kept["encoder"] = Encoder(vocabulary, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
+    return kept["encoder"]
 
 
 def frequent_words(docs: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> list[str]:

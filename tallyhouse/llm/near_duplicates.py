@@ -33,6 +33,7 @@ from tallyhouse.llm.bagminhash import band_keys, numbered
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.shingles import shingle_hashes
 from tallyhouse.llm.store import broadcast_if_small, saved, saved_texts
+from tallyhouse.llm.worker_memory import forget
 
 SIMILARITY = 0.8
 HUB_ROUNDS = (1, 9)
@@ -49,6 +50,7 @@ def _bags(batch: pa.RecordBatch, column: int) -> list[np.ndarray]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         bags = _bags(batch, 2)
         columns = [*batch.columns[:2], pa.array([len(x) for x in bags], pa.int32()), pa.array(band_keys(bags), pa.list_(pa.int64()))]
@@ -56,6 +58,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         sets = [numbered(x) for x in _bags(batch, 1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])

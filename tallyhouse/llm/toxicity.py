@@ -19,7 +19,6 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.letters import FOLD, LETTERS, SCRIPT_LETTERS, gram_codes, letter_codes, script_codes
 from tallyhouse.llm.linear import fit_logistic, sigmoid
 from tallyhouse.llm.store import TEXTS_PER_BATCH, broadcast_if_small, rows_per_batch, saved
+from tallyhouse.llm.worker_memory import memory_of
 
 #: Letters that a symbol can stand for in disguised spelling.
 LOOKALIKES = {
@@ -174,17 +174,10 @@ class Restorer:
     a new model's restorer empties that of the others.
     """
 
-    remembered: ClassVar[dict[int, dict[str, str]]] = {}
-
     def __init__(self, model: np.ndarray):
         self.model = model
         self.scores = memoryview(model)
-        name = zlib.crc32(model.tobytes())
-        if name not in self.remembered:
-            for others in self.remembered.values():
-                others.clear()
-            self.remembered.clear()
-        self.known = self.remembered.setdefault(name, {})
+        self.known: dict[str, str] = memory_of(("readings", zlib.crc32(model.tobytes())))
 
     def __reduce__(self) -> tuple:
         return Restorer, (self.model,)
