@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Hashable
 
+import pyarrow as pa
+
 _memories: dict[Hashable, dict] = {}
 
 
@@ -21,7 +23,8 @@ def memory_of(work: Hashable) -> dict:
 
 
 def forget() -> None:
-    """Empties what earlier work remembers in this process."""
+    """Empties what earlier work remembers in this process, and hands back what Arrow holds unused."""
     for memory in _memories.values():
         memory.clear()
     _memories.clear()
+    pa.default_memory_pool().release_unused()
