@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, decontamination, near_duplicates, secrets, toxicity
@@ -46,11 +46,21 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return saved_texts(masked, "masked")
 
 
+def digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to it again."""
+    """Token ids of every text, and whether they decode to it again.
+
+    The ids are written before they are decoded: a task that did both would
+    keep two worker processes, each with an encoder's memory.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), path), path)
-    intact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), path)
+    encoded = saved_texts(encoded.withColumn("digest", digest(F.coalesce("text", F.lit("")))).drop("text"), "encoded")
+    tokens = bpe.decode(encoded, path)
+    intact = digest(F.col("decoded")) == F.col("digest")
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return saved_texts(tokens.select("doc_id", "lang", "source", n_tokens, "ids", intact.alias("intact")), "tokens")
 

@@ -45,7 +45,7 @@ CACHED_WORDS = 400_000
 SHORT_WORD = 64
 #: Shorter words are merged many at a time, those of about equal length together.
 WIDTHS = (0, 6, 9, 13, 20, 32)
-GROUP_CHARS = 3_000_000
+GROUP_CHARS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -214,7 +214,7 @@ class Encoder:
             yield b"".join([x for pair in zip(packed, [*between, b""], strict=True) for x in pair])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Packed ids of each text, worked out for a few megabytes of text at a time."""
+        """Packed ids of each text, worked out for about a megabyte of text at a time."""
         group, size = [], 0
         for text in texts:
             group.append(text)

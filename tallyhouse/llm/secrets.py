@@ -73,13 +73,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at ``path``, none if it does not exist yet."""
     schema = f"blob string, spans {SPANS}, rules string"
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # An empty list of Python rows would start worker processes of its own kind, which then stay.
+        return spark.range(0).selectExpr("cast(null as string) blob", f"cast(null as {SPANS}) spans", "cast(null as string) rules")
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,3 +43,20 @@ def test_all_stages_together(spark, folder):
     rows = {r["doc_id"]: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert set(rows) == {i for i in range(200) if i % 4} | {303, 304, 305}
     assert all(r["intact"] and r["n_tokens"] == len(np.frombuffer(r["ids"], "<u4")) for r in rows.values())
+
+
+def test_no_task_both_encodes_and_decodes(spark, folder, monkeypatch, capsys):
+    decode, given = corpus_pipeline.bpe.decode, []
+    monkeypatch.setattr(corpus_pipeline.bpe, "decode", lambda encoded, path: given.append(encoded) or decode(encoded, path))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = corpus_pipeline.tokenise(spark, docs, folder).collect()
+    assert len(rows) == docs.count() and all(r["intact"] for r in rows)
+    given[0].explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
+def test_a_new_ledger_needs_no_python_rows(spark, tmp_path, capsys):
+    ledger = corpus_pipeline.secrets._ledger(spark, str(tmp_path / "ledger"))
+    ledger.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert ledger.isEmpty() and ledger.columns == ["blob", "spans", "rules"]
